@@ -273,3 +273,48 @@ def rewritten_files(records: DataFrame) -> DataFrame:
         F.col("n_lines_last").cast("bigint").alias("n_lines_last"),
         F.coalesce(F.col("changed_lines"), F.lit(0).cast("bigint")).alias("changed_lines"),
     )
+
+
+def task_updates(events: DataFrame) -> DataFrame:
+    """Per task, what a merge into the task table needs: latest state, first and last times,
+    latest non-null model key and error, and the fields of its latest PENDING event."""
+    order = _latest_order()
+    pending = F.col("status") == "PENDING"
+    return events.groupBy("task_id").agg(
+        F.max_by(F.col("user_id"), F.when(F.col("user_id").isNotNull(), order)).alias("user_id"),
+        F.max_by(F.col("mode"), F.when(F.col("mode").isNotNull(), order)).alias("mode"),
+        F.max_by(F.col("status"), order).alias("status"),
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+        F.max_by(F.col("model_key"), F.when(F.col("model_key").isNotNull(), order)).alias("model_key"),
+        F.max_by(F.col("error"), F.when(F.col("error").isNotNull(), order)).alias("error"),
+        F.max_by(F.struct("prompt", "credits", "art_style"), F.when(pending, order)).alias("_pending"),
+    )
+
+
+def merge_task_states(tasks: DataFrame, updates: DataFrame) -> DataFrame:
+    """Known tasks take status, finish time, model key and error from their events; unknown
+    tasks are inserted from their events; tasks without events are unchanged."""
+    final = F.col("u.status").isin(*FINAL_STATUSES)
+    finished = F.when(final, F.col("u.last_event_time"))
+    joined = tasks.alias("t").join(updates.alias("u"), F.col("t.task_id") == F.col("u.task_id"), "full")
+    known = F.col("t.task_id").isNotNull()
+    has_events = F.col("u.task_id").isNotNull()
+
+    def pick(name: str, known_value, new_value):
+        return F.when(known & has_events, known_value).when(known, F.col(f"t.{name}")).otherwise(new_value).alias(name)
+
+    return joined.select(
+        F.coalesce(F.col("t.task_id"), F.col("u.task_id")).alias("task_id"),
+        pick("user_id", F.col("t.user_id"), F.col("u.user_id")),
+        pick("mode", F.col("t.mode"), F.col("u.mode")),
+        pick("status", F.col("u.status"), F.col("u.status")),
+        pick("art_style", F.col("t.art_style"), F.col("u._pending.art_style")),
+        pick("prompt", F.col("t.prompt"), F.col("u._pending.prompt")),
+        pick("polycount", F.col("t.polycount"), F.lit(None).cast("int")),
+        pick("credits", F.col("t.credits"), F.col("u._pending.credits")),
+        pick("created_at", F.col("t.created_at"), F.col("u.first_event_time")),
+        pick("finished_at", F.coalesce(finished, F.col("t.finished_at")), finished),
+        pick("model_key", F.coalesce(F.col("u.model_key"), F.col("t.model_key")), F.lit(None).cast("string")),
+        pick("error", F.coalesce(F.col("u.error"), F.col("t.error")), F.lit(None).cast("string")),
+    )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lakeshore.functions.events import clean_status, seconds_between, utc_day
 from lakeshore.functions.keys import normalise_text
 from lakeshore.operators import task_events as ev
-from lakeshore.sources.tables import load_dataset
+from lakeshore.session import fresh_dir
+from lakeshore.sources.tables import drop_table, load_dataset, read_table, write_table
 
 # Accounts at or above this share of events are reported; the share is computed exactly.
 HEAVY_SHARE = 0.015
@@ -112,3 +113,17 @@ def popular_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_prompt.join(F.broadcast(ranked), "n_tasks").select(
         "prompt_norm", "n_tasks", "n_users", F.col("rank").cast("int").alias("rank")
     )
+
+
+def task_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save tasks as default.tasks, then merge the latest states from landed events into it.
+
+    Running the merge a second time leaves the table unchanged.
+    """
+    tasks = load_dataset(spark, data_dir, "gen_tasks")
+    drop_table(spark, "default.tasks")
+    write_table(spark, tasks, "default.tasks", path=fresh_dir(spark, "table-tasks"))
+    updates = ev.task_updates(ev.parse_events(_records(spark, data_dir))).checkpoint()
+    for _ in range(2):
+        write_table(spark, ev.merge_task_states(read_table(spark, "default.tasks"), updates), "default.tasks")
+    return read_table(spark, "default.tasks")
