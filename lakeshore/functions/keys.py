@@ -72,15 +72,36 @@ def key_flags(key: Column, content: Column) -> list[Column]:
     ]
 
 
-@F.pandas_udf("string")
-def fold_key(keys: pd.Series) -> pd.Series:
-    """Unicode NFC, then Unicode lower case: keys that differ only in case or form fold alike."""
+def _ship() -> None:
+    from pyspark.sql import SparkSession
+
+    from lakeshore.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
+
+
+def _fold(keys: pd.Series) -> pd.Series:
     return keys.map(lambda k: None if k is None else unicodedata.normalize("NFC", k).lower())
 
 
-@F.pandas_udf("string")
-def normalise_text(texts: pd.Series) -> pd.Series:
-    """NFC, Unicode lower case, outer white space removed and inner runs made one blank."""
+def _normalise(texts: pd.Series) -> pd.Series:
     return texts.map(
         lambda t: None if t is None else " ".join(unicodedata.normalize("NFC", t).lower().split())
     )
+
+
+def fold_key(key: Column) -> Column:
+    """Unicode NFC, then Unicode lower case: keys that differ only in case or form fold alike.
+
+    Spark has no Unicode normalisation built in, so this one step is an Arrow-batched pandas UDF.
+    """
+    _ship()
+    return F.pandas_udf(_fold, "string")(key)
+
+
+def normalise_text(text: Column) -> Column:
+    """NFC, Unicode lower case, outer white space removed and inner runs made one blank."""
+    _ship()
+    return F.pandas_udf(_normalise, "string")(text)
