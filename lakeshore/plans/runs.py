@@ -40,3 +40,13 @@ def transfer_manifest_validation(spark: SparkSession, data_dir: str) -> DataFram
 def copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = load_dataset(spark, data_dir, "transfer_tasks").where(F.col("direction") == "copy")
     return find_copy_conflicts(copies, load_dataset(spark, data_dir, "store_objects").select("key"))
+
+
+# DuckDB reference SQL over the source tables, for tests.
+COPY_CONFLICTS_DUCKDB = """
+SELECT t.transfer_id, t.dest,
+       t.dest IS NOT NULL AND EXISTS (SELECT 1 FROM store_objects s WHERE s.key = t.dest) AS conflict,
+       t.dest IS NOT NULL AND (NOT EXISTS (SELECT 1 FROM store_objects s WHERE s.key = t.dest)
+                               OR coalesce(t.overwrite, false)) AS allowed
+FROM transfer_tasks t WHERE t.direction = 'copy'
+"""

@@ -59,3 +59,43 @@ def approx_object_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def dangling_model_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     tasks = load_dataset(spark, data_dir, "gen_tasks").select("task_id", "user_id", "model_key")
     return inv.dangling_model_keys(tasks, _store(spark, data_dir).select("key"))
+
+
+# DuckDB reference SQL over the source tables, for tests.
+OBJECT_DIGESTS_DUCKDB = """
+SELECT key, octet_length(content)::BIGINT AS size, sha256(content) AS digest
+FROM store_objects WHERE NOT ends_with(key, '/')
+"""
+LISTING_DIFF_DUCKDB = """
+WITH o AS (SELECT key, content, modified_at FROM store_objects WHERE NOT ends_with(key, '/')),
+     m AS (SELECT key, content, cached_at FROM mirror_objects WHERE NOT ends_with(key, '/'))
+SELECT coalesce(o.key, m.key) AS key,
+       CASE WHEN m.key IS NULL THEN 'only_origin' WHEN o.key IS NULL THEN 'only_mirror'
+            WHEN o.content = m.content THEN 'same' ELSE 'changed' END AS state,
+       octet_length(o.content)::BIGINT AS origin_size, octet_length(m.content)::BIGINT AS mirror_size,
+       o.modified_at AS origin_modified, m.cached_at
+FROM o FULL JOIN m ON o.key = m.key
+"""
+STALE_MIRROR_DUCKDB = """
+SELECT o.key, o.modified_at AS origin_modified, m.cached_at,
+       octet_length(o.content)::BIGINT AS origin_size, octet_length(m.content)::BIGINT AS mirror_size,
+       m.cached_at < o.modified_at AS cached_before_change
+FROM store_objects o JOIN mirror_objects m ON o.key = m.key
+WHERE NOT ends_with(o.key, '/') AND o.content <> m.content
+"""
+DANGLING_MODEL_KEYS_DUCKDB = """
+SELECT t.task_id, t.user_id, t.model_key,
+       ends_with(t.model_key, 'model.glb') AND EXISTS (
+         SELECT 1 FROM store_objects p
+         WHERE p.key = regexp_replace(t.model_key, 'model\\.glb$', 'preview.png')) AS has_preview
+FROM gen_tasks t
+WHERE t.model_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM store_objects s WHERE s.key = t.model_key)
+"""
+LARGEST_OBJECTS_PER_FOLDER_DUCKDB = """
+SELECT folder, rank::INT AS rank, key, size FROM (
+  SELECT regexp_extract(key, '^(.*/)', 1) AS folder, key, octet_length(content)::BIGINT AS size,
+         row_number() OVER (PARTITION BY regexp_extract(key, '^(.*/)', 1)
+                            ORDER BY octet_length(content) DESC, encode(key) ASC) AS rank
+  FROM store_objects WHERE NOT ends_with(key, '/'))
+WHERE rank <= 3
+"""

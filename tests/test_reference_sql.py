@@ -8,6 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
+from lakeshore.plans import runs, store
 from lakeshore.plans import tables as plans
 
 CASES = {
@@ -18,6 +19,12 @@ CASES = {
     "sql_statement": (plans.sql_statement, plans.TASK_MODEL_OBJECTS_DUCKDB),
     "sql_bound_params": (plans.sql_bound_params, plans.TASKS_SINCE_BOTH_BINDINGS_DUCKDB),
     "filter_in_set": (plans.filter_in_set, plans.STATUS_SET_MATCHES_DUCKDB),
+    "object_digests": (store.object_digests, store.OBJECT_DIGESTS_DUCKDB),
+    "listing_diff": (store.listing_diff, store.LISTING_DIFF_DUCKDB),
+    "stale_mirror_report": (store.stale_mirror_report, store.STALE_MIRROR_DUCKDB),
+    "dangling_model_keys": (store.dangling_model_keys, store.DANGLING_MODEL_KEYS_DUCKDB),
+    "largest_objects_per_folder": (store.largest_objects_per_folder, store.LARGEST_OBJECTS_PER_FOLDER_DUCKDB),
+    "copy_conflicts": (runs.copy_conflicts, runs.COPY_CONFLICTS_DUCKDB),
 }
 
 
