@@ -46,11 +46,9 @@ def _as_dataframe(spark: SparkSession, data) -> DataFrame:
         return data
     if isinstance(data, pa.Table):
         return spark.createDataFrame(data)
-    try:
-        import pandas as pd
-    except ImportError:  # pragma: no cover - pandas ships with pyspark's arrow extras
-        pd = None
-    if pd is not None and isinstance(data, pd.DataFrame):
+    import pandas as pd
+
+    if isinstance(data, pd.DataFrame):
         # Through Arrow so that NaN in float columns becomes NULL and the index is dropped.
         return spark.createDataFrame(pa.Table.from_pandas(data, preserve_index=False))
     raise TypeError(f"cannot write {type(data).__name__} as a table")
