@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.session import ensure_checkpoint_dir, ship_package
-from lakeshore.sources.fs import join_key, parent_key, split_root
+from lakeshore.sources.fs import join_key, split_root
 
 TEMP_MARK = ".lakeshore-part-"
 COPY_CHUNK = 8 << 20
 # Output Arrow batches holding object bodies are cut at about this many bytes.
 BATCH_BYTES = 64 << 20
 
-LISTING_SCHEMA = "key STRING, size BIGINT, modified_at TIMESTAMP"
 RECEIPT_FIELDS = [
     T.StructField("ok", T.BooleanType()),
     T.StructField("size", T.LongType()),
