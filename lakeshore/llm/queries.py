@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.llm import host_rules, mixing, pieces, sharding, token_files
+from lakeshore.llm import host_rules, lattice, mixing, pieces, sharding, token_files, weak_labels
 from lakeshore.llm.text import read_documents
 from lakeshore.session import fresh_dir
 
@@ -26,11 +26,21 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix of sources with weights 1, 2, 3 takes."""
-    documents = read_documents(spark, data_dir).select("doc_id", "text", "source")
-    return mixing.mix_amounts(documents).select("doc_id", "source", "size", "source_size", "target", "servings", "taken")
+    amounts = mixing.mix_amounts(read_documents(spark, data_dir))
+    return amounts.select("doc_id", "source", "size", "source_size", "target", "servings", "taken")
 
 
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, length and checksum of every document's token ids, read back from the written files."""
     tokenizer = token_files.default_tokenizer("word_bpe_49k.json")
     return token_files.token_digests(read_documents(spark, data_dir), fresh_dir(spark, "tokens"), tokenizer, end_id=2)
+
+
+def spelling_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 likelihood of every document under the subword lattice model and under word frequencies."""
+    return lattice.score_documents(read_documents(spark, data_dir), token_files.default_tokenizer("piece_bpe_32k.model"), lattice.one_in_seven())
+
+
+def weakly_labelled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score and verdict of every document, from a scorer trained on voting heuristics."""
+    return weak_labels.classify(read_documents(spark, data_dir)).select("doc_id", "quality_score", "kept")
