@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.llm import host_rules, lattice, mixing, pieces, sharding, token_files, weak_labels
+from lakeshore.llm import host_rules, lattice, mixing, pieces, repeats, sharding, token_files, weak_labels
 from lakeshore.llm.text import read_documents
 from lakeshore.session import fresh_dir
 
@@ -44,3 +44,8 @@ def spelling_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def weakly_labelled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score and verdict of every document, from a scorer trained on voting heuristics."""
     return weak_labels.classify(read_documents(spark, data_dir)).select("doc_id", "quality_score", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes, spans and remains of every document once each 100-byte string that also starts earlier is cut."""
+    return repeats.repeat_digests(read_documents(spark, data_dir))
