@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.llm import host_rules, lattice, mixing, pieces, repeats, sharding, token_files, weak_labels
+from lakeshore.llm import host_rules, lattice, mixing, pieces, repeats, sharding, shingle_join, token_files, weak_labels
 from lakeshore.llm.text import read_documents
 from lakeshore.session import fresh_dir
 
@@ -49,3 +49,8 @@ def weakly_labelled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes, spans and remains of every document once each 100-byte string that also starts earlier is cut."""
     return repeats.repeat_digests(read_documents(spark, data_dir))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of near copies of every document, by five-word shingles with a Jaccard similarity of 0.8 or more."""
+    return shingle_join.link_documents(read_documents(spark, data_dir))

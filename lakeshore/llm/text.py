@@ -40,6 +40,16 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+#: Rows of keys that are sent to every executor instead of shuffling the table they select from.
+FEW_KEYS = 2_000_000
+
+
+def joined(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Join a wide table to a narrow one of keys, which is broadcast if its count is small and shuffled otherwise."""
+    keys = kept(keys)
+    return table.join(F.broadcast(keys) if keys.count() <= FEW_KEYS else keys, on)
+
+
 def with_python(spark: SparkSession) -> None:
     """Let the executors' Python import this package."""
     ship_package(spark)
