@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.llm import host_rules, lattice, mixing, pieces, repeats, sharding, shingle_join, token_files, weak_labels
+from lakeshore.llm import host_rules, lattice, mixing, pieces, repeats, search, sharding, shingle_join, token_files, weak_labels
 from lakeshore.llm.text import read_documents
 from lakeshore.session import fresh_dir
 
@@ -54,3 +54,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of near copies of every document, by five-word shingles with a Jaccard similarity of 0.8 or more."""
     return shingle_join.link_documents(read_documents(spark, data_dir))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents by BM25 for every document whose id is divisible by 20, with its whole text as the query."""
+    documents = read_documents(spark, data_dir)
+    return search.top_documents(documents, documents.where("doc_id % 20 = 0"), k=10)

@@ -26,45 +26,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.llm.hashing import RUN_BYTES, Hashed, mixed, packed
 from lakeshore.llm.text import stored, with_python
 
 LENGTH, GRAM = 100, 32
 #: Strings of a run that anchor on one gram, at most.
 REACH = LENGTH - GRAM + 1
-#: Text worked on at a time, in bytes.
-RUN_BYTES = 1 << 20
 #: Differing runs of one anchor that are compared together; more are dealt out string by string.
 MOST_TOGETHER = 20_000
 FIRST_BUCKETS = 8
 
-BASE = 0x9E3779B97F4A7C15
-BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 LAST = (1 << 63) - 1
 
 
-def _power(base: int, exponent: int) -> np.uint64:
-    return np.uint64(pow(base, exponent, 1 << 64))
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(32))
-
-
-class Hashed:
-    """Hashes of any string in some bytes, from running sums."""
-
-    def __init__(self, data: np.ndarray):
-        values = BYTE_VALUES[data]
-        up = np.multiply.accumulate(np.full(len(data) + 1, BASE, np.uint64))
-        self.down = np.multiply.accumulate(np.full(len(data) + 1, _power(BASE, -1)))
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values * up[:-1], out=self.sums[1:])
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mixed((self.sums[end] - self.sums[start]) * self.down[start])
-
-
 def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every window, from running minima of blocks as wide as the window."""
     blocks = np.full(-(-len(keys) // width) * width, np.iinfo(np.uint64).max, np.uint64)
@@ -98,23 +72,11 @@ def anchored_runs(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]
     return grams[anchors[new]].view(np.int64), hashed.of(first, last + LENGTH).view(np.int64), text[first], first, last
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Rows of about RUN_BYTES of text, their bytes end to end and the texts' sizes."""
-    for batch in batches:
-        sizes = np.diff(np.frombuffer(batch.column("text").buffers()[1], np.int32)[batch.column("text").offset :][: batch.num_rows + 1]).astype(np.int64)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // RUN_BYTES)) + 1
-        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows], strict=True):
-            if end > start:
-                rows = batch.slice(start, end - start)
-                data = b"".join(memoryview(x.as_buffer()) for x in rows.column("text"))
-                yield rows, np.frombuffer(data, np.uint8), sizes[start:end]
-
-
 def _runs(documents: DataFrame) -> DataFrame:
     """anchor, run, id, version, start, strings and cut of each run. A run whose like lies earlier in the same bytes is cut at once."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, sizes in _packed(batches):
+        for rows, data, sizes in packed(batches):
             anchor, run, text, first, last = anchored_runs(data, sizes)
             ids, versions = rows.column("id").to_numpy()[text], rows.column("version").to_numpy()[text]
             start = first - (np.cumsum(sizes) - sizes)[text]
@@ -126,7 +88,7 @@ def _runs(documents: DataFrame) -> DataFrame:
             moved = (ids[order] != ids[lead]) | (versions[order] != versions[lead]) | (start[order] != start[lead])
             cut = np.zeros(len(order), bool)
             cut[order] = moved
-            anchor = np.where(cut, run ^ _mixed((ids * 31 + start).view(np.uint64)).view(np.int64), anchor)  # no need to meet others
+            anchor = np.where(cut, run ^ mixed((ids * 31 + start).view(np.uint64)).view(np.int64), anchor)  # no need to meet others
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x) for x in (anchor, run, ids, versions, start.astype(np.int32), (last - first + 1).astype(np.int32), cut)],
                 ["anchor", "run", "id", "version", "start", "strings", "cut"],
