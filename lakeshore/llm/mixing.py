@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.text import word_count
+from lakeshore.llm.text import stored, word_count
 
 #: Rows that one bucket of a running total holds on average.
 ROWS_PER_BUCKET = 20_000
@@ -54,13 +54,12 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = (1, 2, 3), max_r
     )
 
 
-def finish_times(documents: DataFrame, seed: int = 0, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
-    """The documents with size, source_size, target and ``finishes``, the finish time of each serving.
+def finish_times(sized: DataFrame, seed: int = 0, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
+    """The documents with source_size, target and ``finishes``, the finish time of each serving.
 
-    Documents need doc_id, text and source; other columns stay, but for those named like new ones.
-    A null text has no words. Sources without words have null finish times.
+    ``sized`` has doc_id, source and size; other columns stay, but for those named like new ones.
+    Sources without words have null finish times.
     """
-    sized = documents.withColumn("size", word_count(F.col("text")))
     targets = source_targets(sized.select("source", "size"), weights, max_repeats)
     order = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(SPREAD))
     n_buckets = F.ceil(F.col("source_docs") / F.lit(ROWS_PER_BUCKET))
@@ -126,21 +125,29 @@ def _start_of(servings: DataFrame, slot: int) -> float:
     return servings.where(F.col("slot") < F.lit(slot)).agg(F.max("finish")).first()[0] or 0.0
 
 
-def mix_amounts(documents: DataFrame, seed: int = 0, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
-    """How many words of each document the mix takes: the documents with size, source_size, target, servings, taken.
+def mix(sized: DataFrame, seed: int = 0, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
+    """The documents with source_size, target, finishes, servings and taken.
 
-    ``servings`` says how often the document is in the mix, from 0 to ``max_repeats``. The same seed
-    gives the same mix. Of rows with equal doc_id, source and size, any may be the one that is taken.
+    ``servings`` says how often the document is in the mix, from 0 to ``max_repeats``, and ``taken``
+    how many words that makes. The same seed gives the same mix. Of rows with equal doc_id, source
+    and size, any may be the one that is taken.
     """
-    queued = finish_times(documents, seed, weights, max_repeats)
+    queued = finish_times(sized, seed, weights, max_repeats)
     end = closing_time(queued)
     servings = F.coalesce(F.size(F.filter("finishes", lambda finish: finish <= F.lit(end))), F.lit(0))
     servings = F.when(F.col("finishes").isNull(), F.lit(0)).otherwise(servings)
     return queued.withColumn("servings", servings).withColumn("taken", F.col("servings") * F.col("size")).drop("all_docs")
 
 
+def mix_amounts(documents: DataFrame, seed: int = 0, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
+    """doc_id, source, size, source_size, target, servings and taken for each document. A null text has no words."""
+    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    return mix(sized, seed, weights, max_repeats).select("doc_id", "source", "size", "source_size", "target", "servings", "taken")
+
+
 def mixed_documents(documents: DataFrame, seed: int = 0, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """The mix itself: the documents' own columns, a row for each serving, sorted by finish time over all partitions."""
-    amounts = mix_amounts(documents, seed, weights, max_repeats)
-    served = amounts.withColumn("mix_finish", F.explode(F.slice("finishes", F.lit(1), F.col("servings"))))
-    return served.orderBy("mix_finish", "doc_id").select(*documents.columns)
+    own = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("document"))
+    served = mix(stored(own, "sizes"), seed, weights, max_repeats).where("servings > 0")
+    served = served.select("document", F.explode(F.slice("finishes", F.lit(1), F.col("servings"))).alias("finish"))
+    return served.orderBy("finish", "document.doc_id").select("document.*")
