@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -30,9 +29,11 @@ from pyspark.sql import functions as F
 from lakeshore.llm.text import stored, with_python
 
 #: Bytes of text in a block, about.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 #: Rounds of expectation maximisation.
 ROUNDS = 2
+#: Letters of words whose paths are summed without logarithms: 24 pieces of 1e-12 are still a float.
+SHORT = 24
 LOG10 = math.log(10)
 
 
@@ -55,24 +56,28 @@ class Lattice:
             else:
                 self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
+        self.letters = frozenset(piece for piece in self.automaton.keys() if len(piece) == 1)
         self.start = np.array(scores) - math.log(np.exp(scores).sum())
 
-    def arcs(self, word: str) -> list[tuple[int, int, list[int]]]:
-        """(start, end, pieces) in the order of the ends; a character that is no piece is spelled in bytes."""
+    def arcs(self, word: str) -> list[tuple[int, int, int]]:
+        """(start, end, piece) in the order of the ends; for a letter that is no piece, minus its code point stands for its bytes."""
         spelled = f"▁{word}"
-        found = [(last + 1 - length, last + 1, [i]) for last, (length, i) in self.automaton.iter(spelled)]
-        odd = {c for c in spelled if c not in self.automaton}
-        if odd:
-            found += [(k, k + 1, [self.of_byte[b] for b in c.encode()]) for k, c in enumerate(spelled) if c in odd]
+        found = [(last + 1 - length, last + 1, i) for last, (length, i) in self.automaton.iter(spelled)]
+        if not self.letters.issuperset(spelled):
+            found += [(k, k + 1, -ord(c)) for k, c in enumerate(spelled) if c not in self.letters]
             found.sort(key=lambda arc: arc[1])
         return found
 
+    def pieces(self, arc: int) -> list[int]:
+        """The pieces that an arc stands for."""
+        return [arc] if arc >= 0 else [self.of_byte[b] for b in chr(-arc).encode()]
+
     def forward(self, arcs: list, scores: list[float], size: int) -> list[float]:
         """Log likelihood of all paths to each position."""
         reached = [0.0] + [-math.inf] * size
         log, exp = math.log, math.exp
-        for start, end, pieces in arcs:
-            path = reached[start] + (scores[pieces[0]] if len(pieces) == 1 else sum(scores[i] for i in pieces))
+        for start, end, i in arcs:
+            path = reached[start] + (scores[i] if i >= 0 else sum(scores[k] for k in self.pieces(i)))
             other = reached[end]
             if path < other:
                 path, other = other, path
@@ -83,12 +88,23 @@ class Lattice:
         """Log likelihood of a word, over all its segmentations."""
         return self.forward(self.arcs(word), scores, len(word) + 1)[-1]
 
-    def expect(self, word: str, scores: list[float], counts: dict[int, float]) -> None:
+    def expect(self, word: str, scores: list[float], likelihoods: list[float], counts: list[float]) -> None:
         """Add how often each piece is expected in the word."""
         arcs, size = self.arcs(word), len(word) + 1
+        if size <= SHORT and min(arcs, key=lambda arc: arc[2])[2] >= 0:  # no likelihood gets too small for a float
+            reached, ahead = [1.0] + [0.0] * size, [0.0] * size + [1.0]
+            for start, end, i in arcs:
+                reached[end] += reached[start] * likelihoods[i]
+            for start, end, i in reversed(arcs):
+                ahead[start] += ahead[end] * likelihoods[i]
+            total = reached[size]
+            for start, end, i in arcs:
+                counts[i] += reached[start] * likelihoods[i] * ahead[end] / total
+            return
         reached = self.forward(arcs, scores, size)
-        ahead = self.forward([(size - end, size - start, pieces) for start, end, pieces in reversed(arcs)], scores, size)
-        for start, end, pieces in arcs:
+        ahead = self.forward([(size - end, size - start, i) for start, end, i in reversed(arcs)], scores, size)
+        for start, end, arc in arcs:
+            pieces = self.pieces(arc)
             share = math.exp(reached[start] + sum(scores[i] for i in pieces) + ahead[size - end] - reached[-1])
             for i in pieces:
                 counts[i] += share
@@ -162,11 +178,12 @@ def _fit_pieces(counts: DataFrame, model_file: str, rounds: int) -> np.ndarray:
         now = scores.tolist()
 
         def expect(batches: Iterator[pa.RecordBatch], now: list[float] = now) -> Iterator[pa.RecordBatch]:
-            model, expected = lattice(model_file), defaultdict(float)
+            model, expected = lattice(model_file), [0.0] * len(now)
+            likelihoods = np.exp(now).tolist()
             for batch in batches:
                 for word in batch.column("word").to_pylist():
-                    model.expect(word, now, expected)
-            yield pa.RecordBatch.from_arrays([pa.array(expected.keys(), pa.int32()), pa.array(expected.values(), pa.float64())], ["piece", "expected"])
+                    model.expect(word, now, likelihoods, expected)
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(now)), pa.int32()), pa.array(expected)], ["piece", "expected"])
 
         found = counts.where("seen > 0").select("word").mapInArrow(expect, "piece int, expected double").groupBy("piece").agg(F.sum("expected"))
         fitted = np.where(np.isfinite(scores), 0.01, 0.0)
