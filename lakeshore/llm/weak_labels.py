@@ -31,14 +31,20 @@ def _vote(junk: Column, fine: Column | None = None) -> Column:
     return (vote if fine is None else vote.when(fine, FINE)).otherwise(SILENT)
 
 
+def _repeats(words: str) -> Column:
+    """For each word of an array, whether it is the one before again."""
+    before = F.concat(F.array(F.lit("")), F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))))
+    return F.zip_with(words, before, lambda word, last: F.coalesce(word == last, F.lit(False)))
+
+
 def with_votes(documents: DataFrame) -> DataFrame:
     """The documents with a column for each heuristic's vote: JUNK, FINE or SILENT. Texts without words get none."""
     text = F.coalesce("text", F.lit(""))
     words = documents.withColumn("_words", words_of(F.col("text"))).withColumn("_n", F.nullif(F.size("_words"), F.lit(0)))
     share = lambda n: n / F.col("_n")
     symbols = share(F.length(text) - F.length(F.translate(text, "#*$%&|<>", "")))
-    capitals = 1 - F.length(F.regexp_replace(text, r"\p{Lu}+", "")) / F.length(text)
-    repeats = share(F.size(F.filter("_words", lambda word, i: word == F.get("_words", i - 1))))
+    capitals = 1 - F.length(F.regexp_replace(text, r"\p{Lu}+", "")) / F.nullif(F.length(text), F.lit(0))
+    repeats = share(F.size(F.filter(_repeats("_words"), lambda again: again)))
     plain = share(F.regexp_count(text, F.lit(r"(?<!\S)\p{L}+[.,;:?!]?(?!\S)")))
     variety = share(F.size(F.array_distinct("_words")))
     return (
@@ -72,11 +78,12 @@ def with_shapes(documents: DataFrame) -> DataFrame:
     """The documents with ``shapes``: words with runs of capitals as A and of other letters as a, and = if a word repeats the one before."""
     text = F.coalesce("text", F.lit(""))
     shaped = F.regexp_replace(F.regexp_replace(text, r"\p{Lu}+", "A"), r"[\p{L}&&\P{Lu}]+", "a")
-    marked = lambda shape, i: F.when(F.get("_words", i) == F.get("_words", i - 1), F.concat(shape, F.lit("="))).otherwise(shape)
+    marked = lambda shape, again: F.when(again, F.concat(shape, F.lit("="))).otherwise(shape)
     return (
         documents.withColumn("_words", words_of(F.col("text")))
         .withColumn("_shaped", words_of(shaped))
-        .withColumn("shapes", F.transform("_shaped", marked))
+        .withColumn("shapes", F.zip_with("_shaped", _repeats("_words"), marked))
+        .withColumn("shapes", F.filter("shapes", lambda shape: shape.isNotNull()))
         .drop("_words", "_shaped")
     )
 
