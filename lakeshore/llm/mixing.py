@@ -3,7 +3,8 @@
 Each source is a queue of its documents in a shuffled order. A document's virtual finish time is the
 number of words its source has served up to and including it, divided by the source's target. All
 documents are then served in the order of their finish times until the word budget is spent, so
-every source advances at the speed of its target. A source whose target exceeds its size is served
+every source advances at the speed of its target. The budget is the sum of all targets, so it is spent
+at time 1; a document that is being served then counts if half of it is. A source whose target exceeds its size is served
 again from its start, up to ``max_repeats`` times.
 
 Running totals never pass through one task: they are sums within buckets of the shuffled order, plus
@@ -49,8 +50,7 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = (1, 2, 3), max_r
     return (
         ranked.withColumn("level", level)
         .withColumn("target", F.least(F.max("level").over(everyone) * F.col("weight"), F.col("most")))
-        .withColumn("all_docs", F.sum("source_docs").over(everyone))
-        .select("source", "source_rank", "source_docs", "source_size", "target", "all_docs")
+        .select("source", "source_rank", "source_docs", "source_size", "target")
     )
 
 
@@ -63,7 +63,7 @@ def finish_times(sized: DataFrame, seed: int = 0, weights: Sequence[float] = (1,
     targets = source_targets(sized.select("source", "size"), weights, max_repeats)
     order = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(SPREAD))
     n_buckets = F.ceil(F.col("source_docs") / F.lit(ROWS_PER_BUCKET))
-    added = ("source_rank", "source_docs", "source_size", "target", "all_docs")
+    added = ("source_rank", "source_docs", "source_size", "target")
     names = targets.withColumnRenamed("source", "mix_source")
     queued = (
         sized.drop(*added)
@@ -88,43 +88,6 @@ def finish_times(sized: DataFrame, seed: int = 0, weights: Sequence[float] = (1,
     )
 
 
-def closing_time(queued: DataFrame) -> float:
-    """Latest finish time at which the words served so far are still within the budget.
-
-    The budget is the sum of all targets, which is the sum of all sizes. Servings are counted by
-    buckets of time; only the bucket in which the budget ends is sorted.
-    """
-    servings = queued.select("size", "all_docs", F.explode("finishes").alias("finish"))
-    servings = servings.withColumn("slot", F.floor(F.col("finish") * F.ceil(F.col("all_docs") / F.lit(ROWS_PER_BUCKET))))
-    slots = servings.groupBy("slot").agg(F.sum("size").alias("slot_size"))
-    running = Window.partitionBy(F.lit(0)).orderBy("slot")
-    budget = queued.agg(F.sum("size")).first()[0] or 0
-    over = (
-        slots.withColumn("total", F.sum("slot_size").over(running))
-        .where(F.col("total") > F.lit(budget))
-        .orderBy("slot")
-        .select("slot", F.col("total") - F.col("slot_size"))
-        .first()
-    )
-    if over is None:
-        return float("inf")
-    slot, before = over
-    in_slot = Window.partitionBy("slot").orderBy("finish")
-    last = (
-        servings.where(F.col("slot") == F.lit(slot))
-        .withColumn("total", F.sum("size").over(in_slot) + F.lit(before))
-        .where(F.col("total") <= F.lit(budget))
-        .agg(F.max("finish"))
-        .first()[0]
-    )
-    # No serving of that slot fits: the mix closes just before the slot.
-    return last if last is not None else _start_of(servings, slot)
-
-
-def _start_of(servings: DataFrame, slot: int) -> float:
-    return servings.where(F.col("slot") < F.lit(slot)).agg(F.max("finish")).first()[0] or 0.0
-
-
 def mix(sized: DataFrame, seed: int = 0, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """The documents with source_size, target, finishes, servings and taken.
 
@@ -133,10 +96,9 @@ def mix(sized: DataFrame, seed: int = 0, weights: Sequence[float] = (1, 2, 3), m
     and size, any may be the one that is taken.
     """
     queued = finish_times(sized, seed, weights, max_repeats)
-    end = closing_time(queued)
-    servings = F.coalesce(F.size(F.filter("finishes", lambda finish: finish <= F.lit(end))), F.lit(0))
-    servings = F.when(F.col("finishes").isNull(), F.lit(0)).otherwise(servings)
-    return queued.withColumn("servings", servings).withColumn("taken", F.col("servings") * F.col("size")).drop("all_docs")
+    in_time = F.filter("finishes", lambda finish: finish * F.col("target") - F.col("size") / 2 <= F.col("target"))
+    servings = F.when(F.col("finishes").isNull(), 0).otherwise(F.size(in_time))
+    return queued.withColumn("servings", servings).withColumn("taken", F.col("servings") * F.col("size"))
 
 
 def mix_amounts(documents: DataFrame, seed: int = 0, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
