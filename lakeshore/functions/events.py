@@ -2,7 +2,8 @@
 
 Payloads are parsed once into Spark's VARIANT type and every field is read from it, so parsing
 stays on the JVM inside whole-stage code generation. A line is a JSON object only when the whole
-text is one object: Spark's parser would accept trailing text, so the text must also end in '}'.
+text is one object: Spark's parser would accept trailing text, so the text is parsed as the only
+item of a list.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ def is_blank(text: Column) -> Column:
 def json_value(text: Column) -> Column:
     """The line parsed as VARIANT, or NULL when it is not one complete JSON object."""
     whole_object = text.rlike(rf"(?s)^{JSON_WHITE}*\{{.*\}}{JSON_WHITE}*$")
-    return F.when(whole_object, F.try_parse_json(text))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    item = lambda i: F.variant_get(listed, f"$[{i}]", "variant")
+    return F.when(whole_object & item(1).isNull(), item(0))
 
 
 def is_object(v: Column) -> Column:

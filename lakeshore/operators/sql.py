@@ -4,8 +4,8 @@
   restores the session's namespace afterwards. Values are bound, never pasted into the text.
 * :func:`map_batches` hands a result to user code in pandas batches of at most ``batch_size``
   rows. The code runs on executors, in parallel over partitions.
-* :func:`filter_in` keeps rows whose column lies in a set of values; large sets and DataFrames
-  become a semi join instead of an inlined list.
+* :func:`filter_in` keeps rows whose column lies in a set of values; a set that is itself
+  a DataFrame becomes a semi join.
 """
 
 from __future__ import annotations
@@ -22,9 +22,6 @@ from lakeshore.session import ship_package
 
 _namespace_lock = threading.Lock()
 
-# Above this many values an inlined IN list is replaced by a semi join against a small frame.
-INLINE_SET_LIMIT = 1000
-
 
 def run_sql(
     spark: SparkSession,
@@ -104,9 +101,4 @@ def filter_in(df: DataFrame, column: str | Column, values) -> DataFrame:
     wanted = list(dict.fromkeys(v for v in values if v is not None))
     if not wanted:
         return df.where(F.lit(False))
-    if len(wanted) <= INLINE_SET_LIMIT:
-        return df.where(col.isin(wanted))
-    spark = df.sparkSession
-    right = spark.createDataFrame([(v,) for v in wanted], ["_v"])
-    # The set came from the driver, so its size is known and bounded: broadcasting it is safe.
-    return df.join(F.broadcast(right), col == F.col("_v"), "left_semi")
+    return df.where(col.isin(wanted))

@@ -61,13 +61,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         is_object(v).alias("is_object"),
         string_field(v, "event_id").alias("event_id"),
         integer_field(v, "task_id", digits_text=True).alias("task_id"),
-        integer_field(v, "user_id", digits_text=True).alias("user_id"),
+        integer_field(v, "user_id").alias("user_id"),
         string_field(v, "mode").alias("mode"),
         (field_type(v, "status") == "STRING").alias("_status_is_text"),
         clean_status(string_field(v, "status")).alias("status"),
         event_time_field(v).alias("event_time"),
-        integer_field(v, "progress").cast("int").alias("progress"),
-        integer_field(v, "credits").cast("int").alias("credits"),
+        integer_field(v, "progress").try_cast("int").alias("progress"),
+        integer_field(v, "credits").try_cast("int").alias("credits"),
         string_field(v, "prompt").alias("prompt"),
         string_field(v, "art_style").alias("art_style"),
         string_field(v, "error").alias("error"),
@@ -103,8 +103,10 @@ def not_event_lines(records: DataFrame) -> DataFrame:
 def parse_events(records: DataFrame) -> DataFrame:
     """One row per event id, taken from its earliest arrival (then smallest file, then line)."""
     first = Window.partitionBy("event_id").orderBy("arrived_at", "source_file", "line_no")
+    # The ranking also leaves one of identical lines, so they needn't be made distinct first.
     return (
-        event_lines(records)
+        classify_lines(records)
+        .where("is_event")
         .withColumn("_rank", F.row_number().over(first))
         .where(F.col("_rank") == 1)
         .select(*EVENT_COLUMNS)

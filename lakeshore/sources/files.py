@@ -22,6 +22,10 @@ TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _GLOB = re.compile(r"([\\{}\[\]*?])")
 
 
+#: File streams skip files older than their default of a week; this age never comes.
+ANY_AGE = "36500d"
+
+
 def _escape_glob(path: str) -> str:
     """Spark expands glob characters in paths; escape them so a key is read literally."""
     return _GLOB.sub(r"\\\1", path)
@@ -36,7 +40,12 @@ def source_key(root: str) -> Column:
     """The key a row was read from: the file path with the root's URI removed."""
     prefix = re.sub(r"^file:/+", "/", spark_uri(root)).rstrip("/") + "/"
     plain = F.regexp_replace(F.col("_metadata.file_path"), r"^file:/+", "/")
-    return F.try_url_decode(F.substring(plain, len(prefix) + 1, 1 << 30))
+    return decoded_key(F.substring(plain, len(prefix) + 1, 1 << 30))
+
+
+def decoded_key(path: Column) -> Column:
+    """The key that a file path of Spark spells with percent signs; a plus stands for itself there."""
+    return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def read_parquet(spark: SparkSession, root: str, key: str | list[str], schema=None) -> DataFrame:
@@ -114,6 +123,8 @@ def write_csv(df: DataFrame, root: str, key: str, mode: str = "overwrite") -> No
         df.write.mode(mode)
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
         .csv(spark_uri(root, key.rstrip("/")))

@@ -25,6 +25,9 @@ from pyspark.sql import types as T
 from lakeshore.session import ensure_checkpoint_dir, ship_package
 from lakeshore.sources.fs import join_key, split_root
 
+#: Error of a copy whose source does not exist.
+MISSING_SOURCE = "missing_source"
+
 TEMP_MARK = ".lakeshore-part-"
 COPY_CHUNK = 8 << 20
 # Output Arrow batches holding object bodies are cut at about this many bytes.
@@ -446,7 +449,7 @@ def _copy(src_root: str, dst_root: str, src_col: str, dst_col: str, overwrite: b
             for src, dst in zip(sources, dests):
                 problem = key_problem(dst)
                 if problem is None and key_problem(src) is not None:
-                    problem = "missing_source"
+                    problem = MISSING_SOURCE
                 size = None
                 if problem is None:
                     src_path, dst_path = join_key(src_base, src), join_key(dst_base, dst)
@@ -456,10 +459,10 @@ def _copy(src_root: str, dst_root: str, src_col: str, dst_col: str, overwrite: b
                         try:
                             size = _copy_stream(src_fs, src_path, dst_fs, dst_path)
                         except (FileNotFoundError, IsADirectoryError):
-                            problem = "missing_source"
+                            problem = MISSING_SOURCE
                         except OSError as err:
                             if src_fs.get_file_info(src_path).type != pafs.FileType.File:
-                                problem = "missing_source"
+                                problem = MISSING_SOURCE
                             else:
                                 problem = f"{type(err).__name__}: {err}"
                 ok.append(problem is None)

@@ -68,24 +68,30 @@ def write_table(
 
     ``append`` matches columns by name and fails on extra columns, leaving the table unchanged.
     ``ignore`` leaves an existing table alone; ``error`` raises on it. ``path`` makes a new
-    table external at that location. A frame that reads the table it overwrites is first
+    table external at that location; an external table keeps its location when it is replaced. A frame that reads the table it overwrites is first
     checkpointed, so the overwrite never reads its own output.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
     target = qualified(split_table_name(name, ns, schema, catalog))
     df = _as_dataframe(spark, data)
-    exists = spark.catalog.tableExists(target)
-    writer = df.write.mode(mode)
-    if path is not None and not exists:
-        writer = writer.option("path", path)
+    if spark.catalog.tableExists(target):
+        path = external_location(spark, target)
+    place = (lambda writer: writer.option("path", path)) if path is not None else (lambda writer: writer)
+    writer = place(df.write.mode(mode))
     try:
         writer.saveAsTable(target)
     except AnalysisException as err:
         if mode != "overwrite" or "UNSUPPORTED_OVERWRITE" not in (err.getCondition() or ""):
             raise
         ensure_checkpoint_dir(spark)
-        df.checkpoint(eager=True).write.mode(mode).saveAsTable(target)
+        place(df.checkpoint(eager=True).write.mode(mode)).saveAsTable(target)
+
+
+def external_location(spark: SparkSession, target: str) -> str | None:
+    """Where an external table lies; None for a managed one."""
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {target}").collect()}
+    return about.get("Location") if about.get("Type") == "EXTERNAL" else None
 
 
 def drop_table(spark: SparkSession, name: str, ns: Namespace = Namespace()) -> None:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.events import is_blank, is_object, json_value
 from lakeshore.operators.task_events import classify_lines
 from lakeshore.session import fresh_dir
+from lakeshore.sources.files import ANY_AGE, decoded_key
 from lakeshore.sources.fs import join_key, spark_uri, split_root
 from lakeshore.sources.tables import write_table
 
@@ -37,11 +38,12 @@ def landed_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     stream = (
         spark.readStream.format("text")
         .option("wholetext", True)
+        .option("maxFileAge", ANY_AGE)
         .option("recursiveFileLookup", True)
         .load(spark_uri(root, folder.strip("/")))
     )
     return stream.select(
-        F.try_url_decode(F.substring(F.col("_metadata.file_path"), len(base) + 2, 1 << 30)).alias("source_file"),
+        decoded_key(F.substring(F.col("_metadata.file_path"), len(base) + 2, 1 << 30)).alias("source_file"),
         "value",
         F.col("_metadata.file_modification_time").alias("arrived_at"),
     )
@@ -178,11 +180,12 @@ def latest_state_upsert(
         first = Window.partitionBy("event_id").orderBy("arrived_at", "event_time")
         incoming = batch.withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
         new = incoming.join(_fresh(spark, seen_table).select("event_id"), "event_id", "left_anti").checkpoint()
-        new.select("task_id", "event_id", "status", "event_time", "arrived_at").write.insertInto(seen_table)
+        new = new.select("task_id", "event_id", "status", "event_time", "arrived_at")
         touched = new.select("task_id").distinct()
         order = F.struct("event_time", "arrived_at", "event_id")
         recomputed = (
             _fresh(spark, seen_table)
+            .unionByName(new)
             .join(touched, "task_id", "left_semi")
             .groupBy("task_id")
             .agg(
@@ -193,6 +196,8 @@ def latest_state_upsert(
         )
         kept = _fresh(spark, state_table).join(touched, "task_id", "left_anti")
         write_table(spark, kept.unionByName(recomputed).checkpoint(), state_table)
+        # Events count as seen once the state holds them; a batch that stops in between runs again.
+        new.write.insertInto(seen_table)
         _mark(spark, tables, "latest_state", batch_id)
 
     _run(events.writeStream.foreachBatch(merge), checkpoint)

@@ -43,3 +43,29 @@ def test_ingest_once_per_path(spark):
     assert ledger["landing/a/1.jsonl"].rewritten and not ledger["landing/b/2.jsonl"].rewritten
     with pytest.raises(ValueError):
         ingest(spark, "r4", root, "landing/", "t-events", fresh_dir(spark, "t-ck2"), tables=tables)
+
+
+def test_old_files_and_plus_signs_are_loaded(spark):
+    root, checkpoint = fresh_dir(spark, "t-old"), fresh_dir(spark, "t-old-ck")
+    tables = IngestTables("default.o_ledger", "default.o_quarantine", "default.o_runs", fresh_dir(spark, "t-old-tables"))
+    for t in ("default.o_events", tables.ledger, tables.quarantine, tables.run_events):
+        spark.sql(f"DROP TABLE IF EXISTS {t}")
+    _write(root, "landing/1.jsonl", '{"event_id": "x"}\n')
+    ingest(spark, "r1", root, "landing", "o_events", checkpoint, tables=tables).wait()
+    # A made-up file that is 30 days older than the one that is loaded.
+    _write(root, "landing/a+b c.jsonl", '{"event_id": "y"}\n')
+    old = os.path.getmtime(os.path.join(local_path(root), "landing/1.jsonl")) - 30 * 86_400
+    os.utime(os.path.join(local_path(root), "landing/a+b c.jsonl"), (old, old))
+    ingest(spark, "r2", root, "landing", "o_events", checkpoint, tables=tables).wait()
+    rows = {r.event_id: r.source_file for r in spark.table("default.o_events").collect()}
+    assert rows == {"x": "landing/1.jsonl", "y": "landing/a+b c.jsonl"}
+
+
+def test_csv_with_commas_in_its_schema(spark):
+    root, checkpoint = fresh_dir(spark, "t-csv"), fresh_dir(spark, "t-csv-ck")
+    tables = IngestTables("default.c_ledger", "default.c_quarantine", "default.c_runs", fresh_dir(spark, "t-csv-tables"))
+    for t in ("default.c_rows", tables.ledger, tables.quarantine, tables.run_events):
+        spark.sql(f"DROP TABLE IF EXISTS {t}")
+    _write(root, "landing/1.csv", 'a,b\n1.25,"x, y"\n')
+    ingest(spark, "r1", root, "landing", "c_rows", checkpoint, file_format="csv", data_schema="a DECIMAL(10, 2),b STRING", tables=tables).wait()
+    assert [(str(r.a), r.b, r.source_file) for r in spark.table("default.c_rows").collect()] == [("1.25", "x, y", "landing/1.csv")]

@@ -108,3 +108,22 @@ def test_read_through_cache(spark, tree):
     assert refreshed == {"data/.hid": True, "a.gz": True, "gone": False}
     again = {r.key: r for r in transfer.fetch_cached(keys.where(F.col("key") != "gone"), tree, mirror).collect()}
     assert bytes(again["data/.hid"].content) == ODD["data/.hid"]
+
+
+def test_blocked_mirror_raises(spark, tree):
+    mirror = fresh_dir(spark, "blocked-mirror")
+    with open(os.path.join(local_path(mirror), "data"), "w") as f:
+        f.write("a file where the mirror needs a folder")
+    keys = spark.createDataFrame([("data/empty",)], "key STRING")
+    with pytest.raises(OSError):
+        transfer.fetch_cached(keys, tree, mirror)
+    with pytest.raises(OSError):
+        transfer.refresh_cache(keys, tree, mirror)
+
+
+def test_bodies_are_read_after_the_join(spark, tree):
+    keys = spark.createDataFrame([("data/empty",), ("a.gz",), ("none",)], "key STRING")
+    served = transfer.fetch_cached(keys, tree, fresh_dir(spark, "plan-mirror"))
+    plan = served._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan[: plan.index("MapInArrow")]
+    assert {r.key: r.found for r in served.collect()} == {"data/empty": True, "a.gz": True, "none": False}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.names import Namespace, normalise_target_name, split_table_name
 from lakeshore.operators.sql import filter_in, map_batches, rechunk, run_sql
 from lakeshore.session import fresh_dir
-from lakeshore.sources.tables import read_table, write_table
+from lakeshore.sources.tables import external_location, read_table, write_table
 
 
 def test_name_rules():
@@ -93,3 +93,19 @@ def test_map_batches(spark):
     out = [r.n for r in map_batches(df, count, "n BIGINT", 400).collect()]
     assert sum(out) == 1000 and max(out) <= 400 and min(out) >= 1
     assert map_batches(df.limit(0), count, "n BIGINT", 10).count() == 0
+
+
+def test_external_table_keeps_its_location(spark):
+    place = fresh_dir(spark, "external") + "/rows"
+    spark.sql("DROP TABLE IF EXISTS default.outside")
+    write_table(spark, spark.range(3), "outside", path=place)
+    write_table(spark, spark.range(5).selectExpr("id AS other"), "outside")
+    assert spark.read.parquet(place).count() == 5
+    assert external_location(spark, "default.outside").endswith(place.removeprefix("file:"))
+    spark.sql("DROP TABLE default.outside")
+
+
+def test_sets_of_any_size_behave_alike(spark):
+    rows = spark.range(10)
+    many = [1, 2.5, *range(100, 2100)]
+    assert filter_in(rows, "id", [1, 2.5]).collect() == filter_in(rows, "id", many).collect() == rows.where("id = 1").collect()

@@ -79,3 +79,13 @@ def test_event_count_matches_plain_python(spark, data_root):
     expected = {json.loads(p)["event_id"] for p in seen.values() if _is_event(p)}
     got = ev.parse_events(spark.read.parquet(path)).select("event_id").collect()
     assert sorted(r.event_id for r in got) == sorted(expected)
+
+
+def test_strict_lines(spark):
+    # Made-up lines: two objects on a line, digits as text, and a number that fits no INT.
+    event = '{"event_id": "%s", "task_id": 1, "status": "X", "event_time": 5%s}'
+    payloads = [event % ("two", "") + '{"b": 1}', event % ("pair", "") + "," + event % ("pair", ""), event % ("text", ', "user_id": "12"'), event % ("big", ', "credits": 99999999999, "user_id": 12')]
+    lines = [("f", k, T0, payload) for k, payload in enumerate(payloads)]
+    events = {r.event_id: r for r in ev.parse_events(spark.createDataFrame(lines, SCHEMA)).collect()}
+    assert events.keys() == {"text", "big"}
+    assert events["text"].user_id is None and events["big"].user_id == 12 and events["big"].credits is None
