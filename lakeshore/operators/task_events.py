@@ -320,3 +320,19 @@ def merge_task_states(tasks: DataFrame, updates: DataFrame) -> DataFrame:
         pick("model_key", F.coalesce(F.col("u.model_key"), F.col("t.model_key")), F.lit(None).cast("string")),
         pick("error", F.coalesce(F.col("u.error"), F.col("t.error")), F.lit(None).cast("string")),
     )
+
+
+def hourly_backlog(events: DataFrame) -> DataFrame:
+    """Tasks waiting and running at the end of each UTC hour that has events.
+
+    A task changes the counts only in hours where its last event brings another status, so the
+    totals are running sums over hours, not over tasks.
+    """
+    hour = F.timestamp_micros(F.floor(F.unix_micros("event_time") / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
+    last = events.groupBy("task_id", hour.alias("hour")).agg(F.max_by("status", _latest_order()).alias("status"))
+    before = F.lag("status").over(Window.partitionBy("task_id").orderBy("hour"))
+    moved = last.withColumn("before", before)
+    change = lambda status: F.sum((F.col("status") == status).cast("int") - F.coalesce(F.col("before") == status, F.lit(False)).cast("int"))
+    hours = moved.groupBy("hour").agg(change("PENDING").alias("waiting"), change("IN_PROGRESS").alias("running"))
+    so_far = Window.partitionBy(F.lit(0)).orderBy("hour")
+    return hours.select("hour", F.sum("waiting").over(so_far).alias("n_waiting"), F.sum("running").over(so_far).alias("n_running"))

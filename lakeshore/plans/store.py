@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.operators import inventory as inv
-from lakeshore.sources.tables import load_dataset
+from lakeshore.operators.assets import asset_catalog
+from lakeshore.session import fresh_dir
+from lakeshore.sources.tables import drop_table, load_dataset, read_table, write_table
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +18,14 @@ def _mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_dataset(spark, data_dir, "mirror_objects")
 
 
+def asset_catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the catalog of asset folders as default.assets and return it as read back."""
+    assets = asset_catalog(_store(spark, data_dir), load_dataset(spark, data_dir, "gen_tasks"))
+    drop_table(spark, "default.assets")
+    write_table(spark, assets, "default.assets", path=fresh_dir(spark, "table-assets"))
+    return read_table(spark, "default.assets")
+
+
 def folder_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.folder_rollup(_store(spark, data_dir))
 

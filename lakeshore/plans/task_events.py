@@ -127,3 +127,8 @@ def task_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         write_table(spark, ev.merge_task_states(read_table(spark, "default.tasks"), updates), "default.tasks")
     return read_table(spark, "default.tasks")
+
+
+def task_backlog_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tasks were waiting and running at the end of each hour with events."""
+    return ev.hourly_backlog(ev.parse_events(_records(spark, data_dir)))
