@@ -124,6 +124,8 @@ def classify(documents: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFr
         return own.withColumns({"quality_score": F.lit(0.0), "kept": F.lit(False)})
     # The scorer sees the document as one struct, so its own columns clash with none.
     shaped = with_shapes(own.select(F.struct("*").alias("row"), "text"))
-    scored = scorer.transform(shaped.select("row", "shapes"))
+    # Exploding a single array stops filters on the score from being moved below it, where the shapes
+    # would be worked out again for each use.
+    scored = scorer.transform(shaped.select("row", F.explode(F.array("shapes")).alias("shapes")))
     score = F.when(F.size("shapes") > 0, vector_to_array("side_odds")[0]).otherwise(0.0)
     return scored.select("row.*", score.alias("quality_score")).withColumn("kept", F.col("quality_score") >= 0.5)
