@@ -36,15 +36,18 @@ HEADER = len(MAGIC) + 9
 #: Documents whose arrays train the dictionary, bytes taken of each, and the dictionary's size.
 SAMPLE_DOCS, SAMPLE_BYTES, DICTIONARY_BYTES = 2_000, 8_192, 64 << 10
 #: Words that a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
+#: Punctuation that is cut off the end of a word; a quotation mark may belong to the letters after it.
+STOPS = b"""!"#$%&()*+,-./:;=?@[]^_`{|}~"""
 #: Texts' bytes in one file, about.
 FILE_BYTES = 64 << 20
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that never join two words parted by white space.
+    """Token ids of texts, for tokenizers that lower all letters and never join letters with what follows them.
 
-    Words that return aren't tokenized again.
+    So a text's words can be tokenized one by one, without capitals and the punctuation at their end, and
+    those that return aren't tokenized again.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -57,20 +60,32 @@ class WordEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type)
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _tokenize(self, words: list[bytes]) -> None:
         fence = self.fence and self.fence[1].encode()
+        alone = [w for w in words if not fence or fence in w]
         joined = [w for w in words if fence and fence not in w]
-        for k in range(0, len(joined), 10_000):
-            some = joined[k : k + 10_000]
+        for k in range(0, len(joined), 1_000):
+            some = joined[k : k + 1_000]
             ids = self._ids(fence.join(some).decode())
             ends = np.append(np.flatnonzero(ids == self.fence[0]), len(ids))
             start = 0
             for word, end in zip(some, ends.tolist(), strict=True):
                 self.known[word] = ids[start:end].tobytes()
                 start = end + 1
-        for word in words if not fence else [w for w in words if fence in w]:
+        for word in alone:
             self.known[word] = self._ids(word.decode()).tobytes()
 
+    def _learn(self, words: set[bytes]) -> None:
+        parts = {}
+        for word in words:
+            stem = word.rstrip(STOPS)
+            if b"<" not in word and stem[-1:].isalpha():  # of bytes: an ASCII letter
+                parts[word] = stem.lower(), word[len(stem) :]
+        needed = {part for pair in parts.values() for part in pair if part} | (words - parts.keys())
+        self._tokenize([part for part in needed if part not in self.known])
+        for word, (stem, stops) in parts.items():
+            self.known[word] = self.known[stem] + self.known[stops] if stops else self.known[stem]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of each text."""
         split = [text.encode().split() for text in texts]
@@ -78,7 +93,7 @@ class WordEncoder:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set().union(*split)
-        self._learn(list(new))
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -127,11 +142,12 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def train_dictionary(documents: DataFrame, tokenizer_file: str, end_id: int) -> bytes:
-    """A zstandard dictionary from the id arrays of at most SAMPLE_DOCS documents, chosen by hash.
+    """A zstandard dictionary from the id arrays of about SAMPLE_DOCS documents, chosen by hash.
 
     A corpus too small to train one has the empty dictionary.
     """
-    some = documents.orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS)
+    share = min(1.0, SAMPLE_DOCS / max(1, documents.count()))
+    some = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = _serialized(some, tokenizer_file, end_id, None).select(F.substring("frame", 1, SAMPLE_BYTES)).collect()
     samples = [bytes(row[0]) for row in rows]
     try:
