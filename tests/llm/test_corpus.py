@@ -218,7 +218,8 @@ def test_mix_meets_its_targets(documents, nothing, texts):
     assert mixing.mix_amounts(nothing).count() == 0
 
 
-def test_near_copies(documents, nothing, texts):
+def near_copy_labels(texts: dict[int, str]) -> tuple[dict[int, set], list[tuple[int, int]], dict[int, int]]:
+    """Each text's shingles, the pairs that link and each text's component, by comparing all pairs."""
     sets = {}
     for i, text in texts.items():
         words = lowered(text)
@@ -228,12 +229,37 @@ def test_near_copies(documents, nothing, texts):
     for _ in texts:
         for i, j in linked:
             label[i] = label[j] = min(label[i], label[j])
+    return sets, linked, label
+
+
+def test_near_copies(documents, nothing, texts):
+    sets, linked, label = near_copy_labels(texts)
     assert len(linked) > 100
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in shingle_join.link_documents(documents).collect()} == {i: (len(sets[i]), label[i]) for i in texts}
     assert shingle_join.without_near_copies(documents).count() == len(set(label.values()))
     assert shingle_join.link_documents(nothing).count() == 0
 
 
+def test_near_copies_between_two_clusters(spark):
+    # Made-up words. Of each 36 texts the first two are near copies that hold parts of two clusters, and each is closer to another one.
+    chance, made_up = random.Random(8), []
+    block = lambda n: [f"w{chance.randrange(10**6)}" for _ in range(n)]
+    for _ in range(3):
+        first, shared, second, near_first, near_second = block(116), block(124), block(116), block(12), block(12)
+        made_up += [first + shared + second + near + block(24) for near in (near_first, near_second)]
+        for cluster in (first + shared + near_first + block(84), shared + second + near_second + block(84)):
+            for edits in [0] + [2] * 16:
+                copy = list(cluster)
+                for k in chance.sample(range(len(copy)), edits):
+                    copy[k] = "other"
+                made_up.append(copy)
+    texts = {i: " ".join(words) for i, words in enumerate(made_up)}
+    _, linked, label = near_copy_labels(texts)
+    assert {(0, 1), (36, 37), (72, 73)} <= set(linked) and len(set(label.values())) == 9
+    found = shingle_join.link_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {row.doc_id: row.component_id for row in found.collect()} == label
+
+
 def test_search_finds_the_best(documents, nothing, texts):
     counts = {i: collections.Counter(lowered(text)) for i, text in texts.items()}
     holding = collections.Counter(word for count in counts.values() for word in count)
