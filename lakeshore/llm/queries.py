@@ -15,8 +15,9 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hash_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, with shards of 64 MB of text at most."""
-    return sharding.assign_shards(read_documents(spark, data_dir), max_bytes=64 << 20)
+    """The shard of every document, read back from written shards of 64 MB of text at most."""
+    written = sharding.write_shards(read_documents(spark, data_dir), fresh_dir(spark, "shards") + "/all", max_bytes=64 << 20)
+    return sharding.shard_sizes(written)
 
 
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,6 +131,16 @@ def test_written_shards_hold_every_document(spark, documents, texts):
     assert {row.doc_id for row in spark.read.parquet(path).select("doc_id").collect()} == texts.keys()
 
 
+def test_written_shards_hold_rows_without_an_id_or_with_a_repeated_one(spark, nothing):
+    rows = [(i, f"text {k} " * 9) for k, i in enumerate([None, None, 1, 1, 1, 2])]
+    written = sharding.write_shards(spark.createDataFrame(rows, "doc_id long, text string"), fresh_dir(spark, "shards") + "/all", max_bytes=100)
+    assert collections.Counter((row.doc_id, row.text) for row in written.collect()) == collections.Counter(rows)
+    sizes = sharding.shard_sizes(written).collect()
+    assert sorted(row.n_bytes for row in sizes) == sorted(len(text) for _, text in rows)
+    assert all(row.shard_bytes <= 100 and row.shard_depth == len(row.shard) - 1 for row in sizes)
+    assert sharding.shard_sizes(sharding.write_shards(nothing, fresh_dir(spark, "shards") + "/all")).count() == 0
+
+
 def without_repeats(texts: dict[int, str]) -> dict[int, tuple[int, int, bytes]]:
     seen, found = set(), {}
     for i in sorted(texts):
