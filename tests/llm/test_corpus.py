@@ -270,6 +270,13 @@ def test_near_copies_between_two_clusters(spark):
     assert {row.doc_id: row.component_id for row in found.collect()} == label
 
 
+def test_one_row_stays_of_near_copies_without_an_id_or_with_a_repeated_one(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(40)) for name in ("a", "b", "c"))
+    rows = [(None, one), (None, one), (5, two), (5, two), (5, three), (None, three), (4, three)]
+    found = shingle_join.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert collections.Counter(map(tuple, found)) == collections.Counter([(None, one), (5, two), (4, three)])
+
+
 def test_search_finds_the_best(documents, nothing, texts):
     counts = {i: collections.Counter(lowered(text)) for i, text in texts.items()}
     holding = collections.Counter(word for count in counts.values() for word in count)
