@@ -141,14 +141,16 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=_as_dictionary(dictionary), write_dict_id=False)
 
 
-def train_dictionary(documents: DataFrame, tokenizer_file: str, end_id: int) -> bytes:
-    """A zstandard dictionary from the id arrays of about SAMPLE_DOCS documents, chosen by hash.
+def train_dictionary(documents: DataFrame, tokenizer_file: str, end_id: int, sample_docs: int = SAMPLE_DOCS, sample_bytes: int = SAMPLE_BYTES) -> bytes:
+    """A zstandard dictionary from the id arrays of about ``sample_docs`` documents, chosen by hash.
 
-    A corpus too small to train one has the empty dictionary.
+    Of each, ``sample_bytes`` are taken from a place in it that is chosen by hash as well. A corpus too small to train one has the empty dictionary.
     """
-    share = min(1.0, SAMPLE_DOCS / max(1, documents.count()))
+    share = min(1.0, sample_docs / max(1, documents.count()))
     some = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = _serialized(some, tokenizer_file, end_id, None).select(F.substring("frame", 1, SAMPLE_BYTES)).collect()
+    width = "octet_length(frame) div n_tokens"
+    start = f"pmod(xxhash64(doc_id, 'start'), greatest(n_tokens - {sample_bytes} div ({width}), 0) + 1) * ({width})"
+    rows = _serialized(some, tokenizer_file, end_id, None).select(F.expr(f"substring(frame, cast({start} + 1 as int), {sample_bytes})")).collect()
     samples = [bytes(row[0]) for row in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -160,7 +162,7 @@ def _digest(dictionary: bytes) -> bytes:
     return hashlib.sha256(dictionary).digest()[:8]
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
+def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, sample_docs: int = SAMPLE_DOCS, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
     """Encode the documents, write them to ``folder`` and return its files: file, first_doc, n_docs, n_tokens.
 
     Each document's ids end with ``end_id``. A null text counts as an empty one, which has that id
@@ -169,7 +171,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     """
     spark = documents.sparkSession
     with_python(spark)
-    dictionary = train_dictionary(documents, tokenizer_file, end_id)
+    dictionary = train_dictionary(documents, tokenizer_file, end_id, sample_docs, sample_bytes)
     filesystem, base = split_root(folder)
     filesystem.create_dir(base, recursive=True)
     with filesystem.open_output_stream(f"{base}/dictionary") as out:

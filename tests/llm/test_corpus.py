@@ -314,3 +314,12 @@ def test_token_files(spark, documents, nothing, texts):
     one = token_files.TokenFile(folder, found[7].file)
     assert one.ids(one.doc_ids.tolist().index(7)).tolist() == [*tokenizer.encode(texts[7], add_special_tokens=False).ids, 2]
     assert token_files.token_digests(nothing, fresh_dir(spark, "tokens"), name, end_id=2).count() == 0
+
+
+def test_dictionary_samples_come_from_anywhere_in_a_document(spark, monkeypatch):
+    samples = []
+    monkeypatch.setattr(token_files.zstandard, "train_dictionary", lambda size, taken: samples.extend(taken) or token_files.zstandard.ZstdCompressionDict(b"made up"))
+    rows = [(i, " ".join(f"{k}" for k in range(900))) for i in range(20)]
+    token_files.train_dictionary(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary("word_bpe_49k.json"), end_id=2, sample_bytes=64)
+    assert len(samples) == 20 and {len(sample) for sample in samples} == {64}
+    assert len(set(samples)) > 10
