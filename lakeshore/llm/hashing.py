@@ -26,10 +26,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Hashed:
-    """Hashes of any string in some bytes, from running sums."""
+    """Hashes of any string in some bytes, from running sums; or in other symbols, given the value of each."""
 
-    def __init__(self, data: np.ndarray):
-        values = BYTE_VALUES[data]
+    def __init__(self, data: np.ndarray, values: np.ndarray = BYTE_VALUES):
+        values = values[data]
         up = np.multiply.accumulate(np.full(len(data) + 1, BASE, np.uint64))
         self.down = np.multiply.accumulate(np.full(len(data) + 1, _power(BASE, -1)))
         self.sums = np.zeros(len(data) + 1, np.uint64)
@@ -51,9 +51,8 @@ def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
                 yield rows, np.frombuffer(data, np.uint8), sizes[start:end]
 
 
-def hashed_words(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, with A to Z lowered, in texts that lie end to end, and where each text's words begin; a last entry has their number."""
-    data = LOWER[data]
+def word_bounds(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of all words in texts that lie end to end, and where each text's words begin; a last entry has their number."""
     ends = np.cumsum(sizes)
     inside = ~IS_SPACE[data]
     before, after = np.append(False, inside[:-1]), np.append(inside[1:], False)
@@ -61,4 +60,22 @@ def hashed_words(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
     before[filled[:-1]] = False
     after[filled - 1] = False
     starts, stops = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    return Hashed(data).of(starts, stops), np.searchsorted(starts, np.append(0, ends))
+    return starts, stops, np.searchsorted(starts, np.append(0, ends))
+
+
+def hashed_words(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, with A to Z lowered, in texts that lie end to end, and where each text's words begin; a last entry has their number."""
+    data = LOWER[data]
+    starts, stops, edges = word_bounds(data, sizes)
+    return Hashed(data).of(starts, stops), edges
+
+
+def smallest_ahead(keys: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every window of so many keys, from running minima of blocks as wide as the window."""
+    blocks = np.full(-(-len(keys) // width) * width, np.iinfo(np.uint64).max, np.uint64)
+    blocks[: len(keys)] = keys
+    blocks = blocks.reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks, 1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
+    n = len(keys) - width + 1
+    return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.llm import host_rules, lattice, mixing, pieces, repeats, search, sharding, shingle_join, token_files, weak_labels
+from lakeshore.llm import host_rules, lattice, mixing, passages, pieces, repeats, search, sharding, shingle_join, token_files, weak_labels
 from lakeshore.llm.text import read_documents
 from lakeshore.session import fresh_dir
 
@@ -61,3 +61,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best documents by BM25 for every document whose id is divisible by 20, with its whole text as the query."""
     documents = read_documents(spark, data_dir)
     return search.top_documents(documents, documents.where("doc_id % 20 = 0"), k=10)
+
+
+def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words, removed words and remains of every document once each window of 20 words that also starts earlier is cut."""
+    return passages.passage_digests(read_documents(spark, data_dir))

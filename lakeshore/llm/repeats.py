@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.hashing import RUN_BYTES, Hashed, mixed, packed
+from lakeshore.llm.hashing import RUN_BYTES, Hashed, mixed, packed, smallest_ahead
 from lakeshore.llm.text import stored, with_python
 
 LENGTH, GRAM = 100, 32
@@ -39,17 +39,6 @@ FIRST_BUCKETS = 8
 LAST = (1 << 63) - 1
 
 
-def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of every window, from running minima of blocks as wide as the window."""
-    blocks = np.full(-(-len(keys) // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    blocks[: len(keys)] = keys
-    blocks = blocks.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, 1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    n = len(keys) - width + 1
-    return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
-
-
 def anchored_runs(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of strings with a common anchor in texts that lie end to end: anchor's hash, bytes' hash, text, first and last start."""
     none = np.empty(0, np.int64)
@@ -59,7 +48,7 @@ def anchored_runs(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]
     at = np.arange(len(data) - GRAM + 1)
     grams = hashed.of(at, at + GRAM)
     low = np.uint64((1 << len(data).bit_length()) - 1)
-    anchors = (_smallest((grams & ~low) | at.astype(np.uint64), REACH) & low).astype(np.int64)
+    anchors = (smallest_ahead((grams & ~low) | at.astype(np.uint64), REACH) & low).astype(np.int64)
     text = np.repeat(np.arange(len(sizes)), sizes)
     ends = np.cumsum(sizes)
     starts = np.arange(len(anchors))
@@ -94,7 +83,7 @@ def _runs(documents: DataFrame) -> DataFrame:
                 ["anchor", "run", "id", "version", "start", "strings", "cut"],
             )
 
-    return documents.mapInArrow(find, "anchor long, run long, id long, version int, start int, strings int, cut boolean")
+    return documents.mapInArrow(find, "anchor long, run long, id long, version long, start int, strings int, cut boolean")
 
 
 def _sorted_out(runs: DataFrame) -> DataFrame:
@@ -159,7 +148,7 @@ def _compared(texts: DataFrame, left: DataFrame) -> DataFrame:
                     else:
                         rows.append((run["anchor"], doc, version, start, text[start : start + strings - 1 + LENGTH]))
             columns = zip(*rows, strict=True) if rows else [[]] * 5
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, types, strict=True)], ["anchor", "id", "version", "start", "bytes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,8 +172,8 @@ def _compared(texts: DataFrame, left: DataFrame) -> DataFrame:
             strings = np.diff(np.append(new, len(row)))
             yield pa.RecordBatch.from_arrays([pa.array(ids[row[new]]), pa.array(versions[row[new]]), pa.array(start[new].astype(np.int32)), pa.array(strings.astype(np.int32))], ["id", "version", "start", "strings"])
 
-    runs = texts.join(asked, ["id", "version"]).mapInArrow(collect, "anchor long, id long, version int, start int, bytes binary")
-    return runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "id long, version int, start int, strings int")
+    runs = texts.join(asked, ["id", "version"]).mapInArrow(collect, "anchor long, id long, version long, start int, bytes binary")
+    return runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "id long, version long, start int, strings int")
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch], size: int = 4 * RUN_BYTES) -> Iterator[pa.Table]:
@@ -223,7 +212,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """
     with_python(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    keys = [F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("id"), F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("int").alias("version")]
+    keys = [F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("id"), F.xxhash64(text).alias("version")]
     texts = documents.select(*keys, text.alias("text"))
     found = stored(_sorted_out(_runs(texts)), "runs")
     later = _compared(texts, found.where("not cut"))
