@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.llm import host_rules, lattice, mixing, passages, pieces, repeats, search, sharding, shingle_join, token_files, weak_labels
+from lakeshore.llm import alignment, host_rules, lattice, mixing, passages, pieces, repeats, search, sharding, shingle_join, token_files, weak_labels
 from lakeshore.llm.text import read_documents
 from lakeshore.session import fresh_dir
 
@@ -66,3 +66,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words, removed words and remains of every document once each window of 20 words that also starts earlier is cut."""
     return passages.passage_digests(read_documents(spark, data_dir))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens, groups and links of every document in two vocabularies, with the links' counts over the corpus."""
+    files = token_files.default_tokenizer("byte_bpe_50k.json"), token_files.default_tokenizer("piece_bpe_32k.model")
+    return alignment.align_documents(read_documents(spark, data_dir), *files)
