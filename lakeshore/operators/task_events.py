@@ -55,7 +55,8 @@ def distinct_lines(records: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``v`` (parsed payload), ``blank``, ``is_object`` and ``is_event`` plus typed fields."""
     v = F.col("v")
-    typed = lines.withColumn("v", json_value(F.col("payload"))).select(
+    # The optimizer would copy the parsing into every field that reads it, but not through an explode.
+    typed = lines.select("*", F.explode(F.array(json_value(F.col("payload")))).alias("v")).select(
         "*",
         is_blank(F.col("payload")).alias("blank"),
         is_object(v).alias("is_object"),

@@ -127,3 +127,12 @@ def test_bodies_are_read_after_the_join(spark, tree):
     plan = served._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan[: plan.index("MapInArrow")]
     assert {r.key: r.found for r in served.collect()} == {"data/empty": True, "a.gz": True, "none": False}
+
+
+def test_folder_markers_are_never_copied(spark, tree):
+    keys = spark.createDataFrame([("data/",), ("a.gz",), ("missing/",), ("missing/x",)], "key STRING")
+    mirror = fresh_dir(spark, "marker-mirror")
+    served = {r.key: (r.cache_hit, r.found) for r in transfer.fetch_cached(keys, tree, mirror).collect()}
+    assert served == {"data/": (False, False), "a.gz": (False, True), "missing/": (False, False), "missing/x": (False, False)}
+    refreshed = {r.key: r.found for r in transfer.refresh_cache(keys, tree, mirror).collect()}
+    assert refreshed == {"data/": False, "a.gz": True, "missing/": False, "missing/x": False}

@@ -89,3 +89,9 @@ def test_strict_lines(spark):
     events = {r.event_id: r for r in ev.parse_events(spark.createDataFrame(lines, SCHEMA)).collect()}
     assert events.keys() == {"text", "big"}
     assert events["text"].user_id is None and events["big"].user_id == 12 and events["big"].credits is None
+
+
+def test_each_line_is_parsed_once(spark):
+    events = ev.parse_events(spark.createDataFrame(LINES, SCHEMA))
+    plan = events._jdf.queryExecution().optimizedPlan().treeString()
+    assert 1 <= plan.lower().count("parsejson") <= 2, plan
