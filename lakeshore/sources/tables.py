@@ -6,6 +6,7 @@ Spark DataFrame, a pandas DataFrame or a pyarrow Table; local frames enter throu
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 import pyarrow as pa
@@ -88,6 +89,23 @@ def write_table(
         place(df.checkpoint(eager=True).write.mode(mode)).saveAsTable(target)
 
 
+def replace_part(rows: DataFrame, table: str, **part: int | str) -> None:
+    """Replace one partition of a table by some rows; without rows it is left empty. Columns match by name.
+
+    The rows must not be read from the partition itself.
+    """
+    session = rows.sparkSession
+    columns = ", ".join(qualified_part(c) for c in session.table(table).columns if c not in part)
+    text = lambda value: str(value) if isinstance(value, int) else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    values = ", ".join(f"{qualified_part(k)} = {text(v)}" for k, v in part.items())
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createOrReplaceTempView(view)
+    try:
+        session.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({values}) SELECT {columns} FROM {view}")
+    finally:
+        session.catalog.dropTempView(view)
+
+
 def external_location(spark: SparkSession, target: str) -> str | None:
     """Where an external table lies; None for a managed one."""
     about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {target}").collect()}

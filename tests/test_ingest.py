@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
+from lakeshore.operators.runs import run_status
 from lakeshore.session import fresh_dir
 from lakeshore.sources import objects
 from lakeshore.sources.fs import local_path
+from lakeshore.streaming import ingest as load_module
+from lakeshore.streaming import repair as repair_module
 from lakeshore.streaming.ingest import IngestTables, file_ledger, ingest
+from lakeshore.streaming.repair import merge_tables, repair_rewritten
 
 
 def _write(root: str, key: str, text: str) -> None:
@@ -69,3 +74,135 @@ def test_csv_with_commas_in_its_schema(spark):
     _write(root, "landing/1.csv", 'a,b\n1.25,"x, y"\n')
     ingest(spark, "r1", root, "landing", "c_rows", checkpoint, file_format="csv", data_schema="a DECIMAL(10, 2),b STRING", tables=tables).wait()
     assert [(str(r.a), r.b, r.source_file) for r in spark.table("default.c_rows").collect()] == [("1.25", "x, y", "landing/1.csv")]
+
+
+def _tables(spark, name: str, *targets: str) -> IngestTables:
+    tables = IngestTables(f"default.{name}_ledger", f"default.{name}_quarantine", f"default.{name}_runs", fresh_dir(spark, f"t-{name}"))
+    for t in (*targets, tables.ledger, tables.quarantine, tables.run_events):
+        spark.sql(f"DROP TABLE IF EXISTS {t}")
+    return tables
+
+
+@pytest.mark.parametrize("fails_at", ["target", "quarantine", "ledger"])
+def test_a_load_that_breaks_between_its_writes_runs_again_without_doubled_rows(spark, monkeypatch, fails_at):
+    root, checkpoint = fresh_dir(spark, "t-broken"), fresh_dir(spark, "t-broken-ck")
+    tables = _tables(spark, f"b_{fails_at}", f"default.b_{fails_at}")
+    table = f"default.b_{fails_at}"
+    _write(root, "in/_1.jsonl", '{"event_id": "x"}\nnot json\n')
+    whole = load_module.replace_part
+
+    def breaks(rows, name, **part):
+        whole(rows, name, **part)
+        if name == {"target": f"`spark_catalog`.`default`.`b_{fails_at}`", "quarantine": tables.quarantine, "ledger": tables.ledger}[fails_at]:
+            raise OSError("made-up failure after a write")
+
+    monkeypatch.setattr(load_module, "replace_part", breaks)
+    with pytest.raises(Exception, match="made-up failure"):
+        ingest(spark, "broken", root, "in", table, checkpoint, tables=tables).wait()
+    monkeypatch.undo()
+    _write(root, "in/2.jsonl", '{"event_id": "y"}\n')
+    ingest(spark, "resumed", root, "in", table, checkpoint, tables=tables).wait()
+    assert sorted((r.event_id, r.run_id) for r in spark.table(table).collect()) == [("x", "resumed"), ("y", "resumed")]
+    assert [r.line for r in spark.table(tables.quarantine).collect()] == ["not json"]
+    assert sorted((r.source_file, r.n_rows, r.n_quarantined) for r in spark.table(tables.ledger).collect()) == [("in/2.jsonl", 1, 0), ("in/_1.jsonl", 1, 1)]
+    with pytest.raises(ValueError):
+        ingest(spark, "refused", root, "in", table, fresh_dir(spark, "t-ck"), tables=tables)
+    status = {r.run_id: (r.status, r.result) for r in run_status(spark.table(tables.run_events)).collect()}
+    assert status == {"broken": ("TERMINATED", "FAILED"), "resumed": ("TERMINATED", "SUCCESS"), "refused": ("TERMINATED", "FAILED")}
+
+
+def test_a_run_notes_its_end_when_nobody_waits(spark):
+    root, tables = fresh_dir(spark, "t-alone"), _tables(spark, "alone", "default.alone")
+    handle = ingest(spark, "alone", root, "in", "alone", fresh_dir(spark, "t-alone-ck"), tables=tables)
+    handle.query.awaitTermination()
+    handle.watch.join(60)
+    assert [r.event for r in spark.table(tables.run_events).orderBy("at").collect()] == ["started", "succeeded"]
+    standing = ingest(spark, "standing", root, "in", "alone", fresh_dir(spark, "t-standing-ck"), interval="1 second", tables=_tables(spark, "alone2", "default.alone"))
+    standing.stop()
+    assert [r.event for r in spark.table("default.alone2_runs").orderBy("at").collect()] == ["started", "stopped"]
+
+
+def test_fields_are_found_in_the_files(spark):
+    root, checkpoint, tables = fresh_dir(spark, "t-found"), fresh_dir(spark, "t-found-ck"), _tables(spark, "found", "default.found")
+    # Made-up lines: a field that changes its type, long integers, names that clash, nested and rare fields.
+    first = ['{"id": 1, "n": 12345678901234567890, "o": {"a": "x"}, "void": null, "run_id": "theirs"}', '{"id": "two", "Rare one": true, "o": {"b": 7}, "ID": null}', "[1]", "", '{"n": 5}', "{}"]
+    _write(root, "in/1.jsonl", "\n".join(first))
+    ingest(spark, "r1", root, "in", "found", checkpoint, fields=None, tables=tables).wait()
+    rows = {r.id: r.asDict(True) for r in spark.table("default.found").collect()}
+    assert len(rows) == 3 and spark.table("default.found").count() == 4
+    assert rows["1"]["n"] == 12345678901234567890 and rows["1"]["o"] == {"a": "x", "b": None} and rows["1"]["run_id_field"] == "theirs"
+    assert rows["two"]["Rare one"] is True and rows["two"]["o"] == {"a": None, "b": 7} and rows["two"]["run_id"] == "r1"
+    _write(root, "in/2.jsonl", '{"id": 3, "later": "field"}\n{"id": 4, "n": "text"}\n{"id": 5, "o": {"c": 1}}\n{"id": 6, "n": null, "o": null}')
+    ingest(spark, "r2", root, "in", "found", checkpoint, fields=None, tables=tables).wait()
+    rows = {r.id: r for r in spark.table("default.found").where("run_id = 'r2'").collect()}
+    assert set(rows) == {"3", "6"} and rows["3"].later == "field"
+    assert sorted((r.source_file, r.line_no) for r in spark.table(tables.quarantine).collect()) == [("in/1.jsonl", 3), ("in/2.jsonl", 2), ("in/2.jsonl", 3)]
+
+
+def test_malformed_csv_records_are_set_aside_whole(spark):
+    root, checkpoint, tables = fresh_dir(spark, "t-bad"), fresh_dir(spark, "t-bad-ck"), _tables(spark, "bad", "default.bad_rows")
+    _write(root, "in/1.csv", 'a,b,c\n1,"x, ""y""\nz",2026-01-02T03:04:05.123456Z\nn/a,"unfit",\n3\n4,,\n5,"",\n')
+    ingest(spark, "r1", root, "in", "bad_rows", checkpoint, file_format="csv", data_schema="a INT, b STRING, c TIMESTAMP", tables=tables).wait()
+    rows = {r.a: (r.b, r.c) for r in spark.table("default.bad_rows").collect()}
+    assert rows == {1: ('x, "y"\nz', dt.datetime(2026, 1, 2, 3, 4, 5, 123456)), 4: (None, None), 5: ("", None)}
+    assert sorted(r.line.strip() for r in spark.table(tables.quarantine).collect()) == ["3", 'n/a,"unfit",']
+    assert [(r.n_rows, r.n_quarantined) for r in spark.table(tables.ledger).collect()] == [(3, 2)]
+
+
+def test_parquet_without_a_column_list(spark):
+    root, checkpoint, tables = fresh_dir(spark, "t-pq"), fresh_dir(spark, "t-pq-ck"), _tables(spark, "pq", "default.pq_rows")
+    for k, run in enumerate(("r1", "r2", "r3")):
+        if k < 2:
+            spark.createDataFrame([(k, "x")], "a INT, b STRING").coalesce(1).write.parquet(f"{root}/in/{k}")
+        ingest(spark, run, root, "in", "pq_rows", checkpoint, file_format="parquet", tables=tables).wait()
+    assert sorted((r.a, r.b, r.run_id) for r in spark.table("default.pq_rows").collect()) == [(0, "x", "r1"), (1, "x", "r2")]
+
+
+def test_rewritten_files_are_repaired(spark):
+    root, checkpoint, tables = fresh_dir(spark, "t-fix"), fresh_dir(spark, "t-fix-ck"), _tables(spark, "fix", "default.fixed")
+    for wave in ("a", "b"):
+        for k in (1, 2):
+            _write(root, f"in/{wave}{k}.jsonl", "".join(f'{{"event_id": "{wave}{k}{n}"}}\n' for n in range(3)) + "bad\n")
+        ingest(spark, wave, root, "in", "fixed", checkpoint, tables=tables).wait()
+    _write(root, "in/a1.jsonl", '{"event_id": "new"}\nworse\nworst\n')
+    _write(root, "in/b2.jsonl", "\n")
+    os.remove(os.path.join(local_path(root), "in/b1.jsonl"))
+    state = lambda: (
+        sorted((r.event_id, r.source_file) for r in spark.table("default.fixed").collect()),
+        sorted((r.source_file, r.line) for r in spark.table(tables.quarantine).collect()),
+    )
+    assert {r.source_file for r in repair_rewritten(spark, "fix", root, "in", "fixed", tables=tables).collect()} == {"in/a1.jsonl", "in/b2.jsonl"}
+    repaired = state()
+    assert repaired[0] == [("a20", "in/a2.jsonl"), ("a21", "in/a2.jsonl"), ("a22", "in/a2.jsonl"), *((f"b1{n}", "in/b1.jsonl") for n in range(3)), ("new", "in/a1.jsonl")]
+    assert repaired[1] == [("in/a1.jsonl", "worse"), ("in/a1.jsonl", "worst"), ("in/a2.jsonl", "bad"), ("in/b1.jsonl", "bad")]
+    assert repair_rewritten(spark, "fix", root, "in", "fixed", tables=tables).isEmpty()
+    ingest(spark, "later", root, "in", "fixed", checkpoint, tables=tables).wait()
+    assert state() == repaired
+
+
+def test_a_stopped_merge_runs_again_without_doubled_rows(spark, monkeypatch):
+    spark.sql("DROP TABLE IF EXISTS default.merged")
+    place = fresh_dir(spark, "t-merged")
+
+    def run_table(name: str, schema: str, *rows: tuple) -> None:
+        spark.createDataFrame(rows, schema).write.option("path", f"{place}/{name}-{rows[0][0]}").saveAsTable(f"default.{name}")
+
+    run_table("run_a", "x INT, y STRING", (1, "a"), (1, "a"))
+    run_table("run_b", "y STRING, z INT", ("b", 2))
+    whole = repair_module.replace_part
+
+    def stops(rows, name, **part):
+        whole(rows, name, **part)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(repair_module, "replace_part", stops)
+    for _ in range(2):
+        with pytest.raises(KeyboardInterrupt):
+            merge_tables(spark, ["run_a", "run_b"], "merged", f"{place}/all")
+    monkeypatch.undo()
+    merge_tables(spark, ["run_a", "run_b"], "merged", f"{place}/all")
+    run_table("run_a", "x INT, y STRING", (5, "later"))
+    merge_tables(spark, ["run_a"], "merged")
+    found = sorted(((r.source_table, r.x, r.y, r.z) for r in spark.table("default.merged").collect()), key=str)
+    assert found == [("run_a", 1, "a", None), ("run_a", 1, "a", None), ("run_a", 5, "later", None), ("run_b", None, "b", 2)]
+    assert not spark.catalog.tableExists("default.run_a") and not spark.catalog.tableExists("default.run_b")
