@@ -5,9 +5,9 @@ numbered lines and keeps the lines that are task events, as in batch parsing. Re
 catalog tables through ``foreachBatch``; every batch is recorded by id, so a batch replayed after
 a failure is skipped and never counted twice.
 
-* :func:`status_windows`: events per hour of event time and status. A 24-hour event-time
-  watermark drops late events: Spark's streaming deduplication of lines (keyed with the event
-  time) enforces it and keeps its state bounded, and each batch adds its per-hour counts.
+* :func:`status_windows`: events per hour of event time and status. An event-time watermark of 24 hours
+  keeps late events out of the counts; they are kept in a table of their own. Each batch notes its greatest
+  event time, so the watermark of the next ones is exact to the microsecond and needs no state.
 * :func:`dedupe_events`: each event id passes once within the watermark.
 * :func:`latest_state_upsert`: each batch is merged into a per-task state table.
 * :func:`folder_counts`: a stateful streaming aggregation of files and lines per folder.
@@ -15,9 +15,10 @@ a failure is skipped and never counted twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.events import is_blank, is_object, json_value
@@ -25,9 +26,10 @@ from lakeshore.operators.task_events import classify_lines
 from lakeshore.session import fresh_dir
 from lakeshore.sources.files import ANY_AGE, decoded_key
 from lakeshore.sources.fs import join_key, spark_uri, split_root
-from lakeshore.sources.tables import write_table
+from lakeshore.sources.tables import replace_part, write_table
 
-BATCHES_SCHEMA = "job STRING, batch_id BIGINT"
+#: Applied batches, and the greatest event time in each.
+BATCHES_SCHEMA = "job STRING, batch_id BIGINT, greatest TIMESTAMP"
 
 
 def landed_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
@@ -70,12 +72,10 @@ class StreamTables:
     location_root: str
 
 
-def _ensure(spark: SparkSession, name: str, schema: str, location_root: str) -> None:
+def _ensure(spark: SparkSession, name: str, schema: str, location_root: str, *parts: str) -> None:
     if not spark.catalog.tableExists(name):
-        write_table(
-            spark, spark.createDataFrame([], schema), name, mode="ignore",
-            path=f"{location_root}/{name.replace('.', '-')}",
-        )
+        empty = spark.createDataFrame([], schema).write.partitionBy(*parts)
+        empty.option("path", f"{location_root}/{name.replace('.', '-')}").saveAsTable(name)
 
 
 def _fresh(spark: SparkSession, name: str) -> DataFrame:
@@ -91,8 +91,21 @@ def _once(spark: SparkSession, tables: StreamTables, job: str, batch_id: int) ->
     return seen.isEmpty()
 
 
-def _mark(spark: SparkSession, tables: StreamTables, job: str, batch_id: int) -> None:
-    spark.createDataFrame([(job, batch_id)], BATCHES_SCHEMA).write.insertInto(tables.batches)
+def _mark(spark: SparkSession, tables: StreamTables, job: str, batch_id: int, greatest: dt.datetime | None = None) -> None:
+    spark.createDataFrame([(job, batch_id, greatest)], BATCHES_SCHEMA).write.insertInto(tables.batches)
+
+
+def _greatest_before(spark: SparkSession, tables: StreamTables, job: str, batch_id: int) -> dt.datetime | None:
+    """Greatest event time of all earlier batches."""
+    earlier = _fresh(spark, tables.batches).where((F.col("job") == job) & (F.col("batch_id") < batch_id))
+    return earlier.agg(F.max("greatest")).first()[0]
+
+
+def _is_late(greatest: dt.datetime | None, delay: str) -> Column:
+    """Whether an event lies below the watermark: further behind the greatest event time than the delay."""
+    if greatest is None:
+        return F.lit(False)
+    return F.col("event_time") < F.lit(greatest) - F.expr(f"INTERVAL {delay}")
 
 
 def _run(query_writer, checkpoint: str):
@@ -103,28 +116,46 @@ def _run(query_writer, checkpoint: str):
 
 
 WINDOW_PARTIALS = "window_start TIMESTAMP, status STRING, n_events BIGINT, batch_id BIGINT"
+LATE_SCHEMA = (
+    "event_id STRING, task_id BIGINT, status STRING, event_time TIMESTAMP, source_file STRING, "
+    "delay_seconds BIGINT, run_id STRING, batch_id BIGINT"
+)
+
 
+def late_table(tables: StreamTables) -> str:
+    """The table of events that the watermark kept out of ``tables.result``."""
+    return f"{tables.result}_late"
 
-def status_windows(spark: SparkSession, files: DataFrame, tables: StreamTables, checkpoint: str, delay: str = "24 hours") -> None:
-    """Drain the stream once, adding per-hour, per-status event counts to ``tables.result``."""
-    _ensure(spark, tables.result, WINDOW_PARTIALS, tables.location_root)
+
+def status_windows(
+    spark: SparkSession, files: DataFrame, tables: StreamTables, checkpoint: str, delay: str = "24 hours", run_id: str | None = None
+) -> None:
+    """Drain the stream once, adding per-hour, per-status event counts to ``tables.result``.
+
+    Events behind the watermark go to the late table instead, with their delay behind the greatest event time of
+    earlier batches; counted and late events together are all events. A batch that runs again replaces what it wrote.
+    """
+    _ensure(spark, tables.result, WINDOW_PARTIALS, tables.location_root, "batch_id")
+    _ensure(spark, late_table(tables), LATE_SCHEMA, tables.location_root, "batch_id")
     _ensure(spark, tables.batches, BATCHES_SCHEMA, tables.location_root)
-    kept = (
-        event_stream(files)
-        .withWatermark("event_time", delay)
-        .dropDuplicates(["source_file", "line_no", "event_time"])
-    )
 
     def add_counts(batch: DataFrame, batch_id: int) -> None:
         if not _once(spark, tables, "status_windows", batch_id):
             return
+        events, greatest = batch.persist(), _greatest_before(spark, tables, "status_windows", batch_id)
+        late = _is_late(greatest, delay)
         hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
-        batch.groupBy(hour.alias("window_start"), "status").agg(F.count(F.lit(1)).alias("n_events")).select(
-            "*", F.lit(batch_id).cast("bigint").alias("batch_id")
-        ).write.insertInto(tables.result)
-        _mark(spark, tables, "status_windows", batch_id)
+        counts = events.where(~late).groupBy(hour.alias("window_start"), "status").agg(F.count(F.lit(1)).alias("n_events"))
+        replace_part(counts, tables.result, batch_id=batch_id)
+        behind = F.floor((F.unix_micros(F.lit(greatest).cast("timestamp")) - F.unix_micros("event_time")) / 1_000_000).cast("bigint")
+        dropped = events.where(late).select(
+            "event_id", "task_id", "status", "event_time", "source_file", behind.alias("delay_seconds"), F.lit(run_id).cast("string").alias("run_id")
+        )
+        replace_part(dropped, late_table(tables), batch_id=batch_id)
+        _mark(spark, tables, "status_windows", batch_id, events.agg(F.max("event_time")).first()[0])
+        events.unpersist()
 
-    _run(kept.writeStream.foreachBatch(add_counts), checkpoint)
+    _run(event_stream(files).writeStream.foreachBatch(add_counts), checkpoint)
 
 
 def window_counts(spark: SparkSession, tables: StreamTables) -> DataFrame:
@@ -137,12 +168,16 @@ DEDUPED_SCHEMA = "event_id STRING, task_id BIGINT, status STRING, event_time TIM
 
 
 def dedupe_events(spark: SparkSession, files: DataFrame, tables: StreamTables, checkpoint: str, delay: str = "24 hours") -> None:
-    """Drain the stream once, appending each event id's first copy within the watermark."""
-    _ensure(spark, tables.result, DEDUPED_SCHEMA, tables.location_root)
+    """Drain the stream once, appending each event id's first copy within the watermark.
+
+    Spark's deduplication drops events at its watermark too, and counts in milliseconds. So its watermark lies a
+    millisecond further back, and what is late by the exact one is left out of its result.
+    """
+    _ensure(spark, tables.result, f"{DEDUPED_SCHEMA}, batch_id BIGINT", tables.location_root, "batch_id")
     _ensure(spark, tables.batches, BATCHES_SCHEMA, tables.location_root)
     passed = (
         event_stream(files)
-        .withWatermark("event_time", delay)
+        .withWatermark("event_time", f"{delay} 1 millisecond")
         .dropDuplicatesWithinWatermark(["event_id"])
         .select("event_id", "task_id", "status", "event_time", "source_file")
     )
@@ -150,8 +185,11 @@ def dedupe_events(spark: SparkSession, files: DataFrame, tables: StreamTables, c
     def append(batch: DataFrame, batch_id: int) -> None:
         if not _once(spark, tables, "dedupe", batch_id):
             return
-        batch.write.insertInto(tables.result)
-        _mark(spark, tables, "dedupe", batch_id)
+        # The greatest event time is never a repeat of an earlier batch's, unless that had it already.
+        events, greatest = batch.persist(), _greatest_before(spark, tables, "dedupe", batch_id)
+        replace_part(events.where(~_is_late(greatest, delay)), tables.result, batch_id=batch_id)
+        _mark(spark, tables, "dedupe", batch_id, events.agg(F.max("event_time")).first()[0])
+        events.unpersist()
 
     _run(passed.writeStream.foreachBatch(append), checkpoint)
 
@@ -165,7 +203,8 @@ def latest_state_upsert(
 ) -> None:
     """Drain the stream once, merging every micro-batch into ``state_table`` keyed by task_id.
 
-    Events already merged (by event id) are ignored, so replaying a batch changes nothing.
+    Events already merged (by event id) are ignored, so replaying a batch changes nothing. All events of a
+    batch count as having arrived together, when its last file did.
     Only tasks touched by a batch are recomputed; the table is then rewritten through a
     checkpointed frame, as a non-transactional table has no row-level MERGE.
     """
@@ -177,8 +216,9 @@ def latest_state_upsert(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not _once(spark, tables, "latest_state", batch_id):
             return
-        first = Window.partitionBy("event_id").orderBy("arrived_at", "event_time")
-        incoming = batch.withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
+        arrival = batch.agg(F.max("arrived_at")).first()[0]
+        first = Window.partitionBy("event_id").orderBy("event_time", "status", "task_id")
+        incoming = batch.withColumn("arrived_at", F.lit(arrival).cast("timestamp")).withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
         new = incoming.join(_fresh(spark, seen_table).select("event_id"), "event_id", "left_anti").checkpoint()
         new = new.select("task_id", "event_id", "status", "event_time", "arrived_at")
         touched = new.select("task_id").distinct()
