@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text worked on at a time, in bytes.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 LOWER = np.arange(256, dtype=np.uint8)

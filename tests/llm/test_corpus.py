@@ -222,7 +222,8 @@ def test_mix_meets_its_targets(documents, nothing, texts):
         own = [row for row in rows if row.source == source]
         assert all(row.size == sizes[row.doc_id] and row.taken <= 3 * row.size and row.target == pytest.approx(targets[source]) for row in own)
         assert abs(sum(row.taken for row in own) - targets[source]) <= 2 * max(row.size for row in own)
-    assert sorted(rows) == sorted(mixing.mix_amounts(documents).collect()) if None not in sources else True
+    key = lambda row: (row.doc_id, str(row))
+    assert sorted(rows, key=key) == sorted(mixing.mix_amounts(documents.repartition(7)).collect(), key=key)
     mixed = collections.Counter(row.doc_id for row in mixing.mixed_documents(documents).collect())
     assert all(mixed[row.doc_id] == row.servings for row in rows if row.servings)
     assert mixing.mix_amounts(nothing).count() == 0
@@ -242,6 +243,12 @@ def near_copy_labels(texts: dict[int, str]) -> tuple[dict[int, set], list[tuple[
     return sets, linked, label
 
 
+def test_texts_without_an_id_keep_what_is_theirs(spark):
+    rows = [(None, " ".join(f"{i}w{k}" for k in range(60))) for i in range(1_500)]
+    found = repeats.repeat_digests(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("n_removed > 0").count() == 0 and found.count() == 1_500
+
+
 def test_near_copies(documents, nothing, texts):
     sets, linked, label = near_copy_labels(texts)
     assert len(linked) > 100
