@@ -297,7 +297,8 @@ def task_updates(events: DataFrame) -> DataFrame:
 
 def merge_task_states(tasks: DataFrame, updates: DataFrame) -> DataFrame:
     """Known tasks take status, finish time, model key and error from their events; unknown
-    tasks are inserted from their events; tasks without events are unchanged."""
+    tasks are inserted from their events; tasks without events are unchanged. Merging the same
+    events again changes nothing."""
     final = F.col("u.status").isin(*FINAL_STATUSES)
     finished = F.when(final, F.col("u.last_event_time"))
     joined = tasks.alias("t").join(updates.alias("u"), F.col("t.task_id") == F.col("u.task_id"), "full")
@@ -318,8 +319,8 @@ def merge_task_states(tasks: DataFrame, updates: DataFrame) -> DataFrame:
         pick("credits", F.col("t.credits"), F.col("u._pending.credits")),
         pick("created_at", F.col("t.created_at"), F.col("u.first_event_time")),
         pick("finished_at", F.coalesce(finished, F.col("t.finished_at")), finished),
-        pick("model_key", F.coalesce(F.col("u.model_key"), F.col("t.model_key")), F.lit(None).cast("string")),
-        pick("error", F.coalesce(F.col("u.error"), F.col("t.error")), F.lit(None).cast("string")),
+        pick("model_key", F.coalesce(F.col("u.model_key"), F.col("t.model_key")), F.col("u.model_key")),
+        pick("error", F.coalesce(F.col("u.error"), F.col("t.error")), F.col("u.error")),
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lakeshore.functions.events import clean_status, seconds_between, utc_day
 from lakeshore.functions.keys import normalise_text
 from lakeshore.operators import task_events as ev
+from lakeshore.operators.archive import archive_month, read_archive, utc_month
+from lakeshore.operators.changes import table_changes
 from lakeshore.session import fresh_dir
 from lakeshore.sources.tables import drop_table, load_dataset, read_table, write_table
 
@@ -132,3 +134,21 @@ def task_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_backlog_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tasks were waiting and running at the end of each hour with events."""
     return ev.hourly_backlog(ev.parse_events(_records(spark, data_dir)))
+
+
+def task_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that merging the landed events changes in the task table, for copies that follow it."""
+    tasks = load_dataset(spark, data_dir, "gen_tasks")
+    merged = ev.merge_task_states(tasks, ev.task_updates(ev.parse_events(_records(spark, data_dir))))
+    return table_changes(tasks, merged, "task_id")
+
+
+def event_day_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all task events by day, month after month as they arrived, and read the archive back."""
+    root = fresh_dir(spark, "event-archive")
+    ev.parse_events(_records(spark, data_dir)).write.parquet(f"{root}/events")
+    events = spark.read.parquet(f"{root}/events")
+    months = events.select(utc_month(F.col("arrived_at")).alias("month")).distinct().orderBy("month").collect()
+    for row in months:
+        archive_month(events, f"{root}/archive", row.month)
+    return read_archive(events, f"{root}/archive").select("day", *events.columns, "last_run")
