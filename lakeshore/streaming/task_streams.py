@@ -10,6 +10,7 @@ a failure is skipped and never counted twice.
   event time, so the watermark of the next ones is exact to the microsecond and needs no state.
 * :func:`dedupe_events`: each event id passes once within the watermark.
 * :func:`latest_state_upsert`: each batch is merged into a per-task state table.
+* :func:`report_stalled`: after a batch, tasks that have gone silent without finishing are reported once.
 * :func:`folder_counts`: a stateful streaming aggregation of files and lines per folder.
 """
 
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.functions.events import is_blank, is_object, json_value
+from lakeshore.functions.events import FINAL_STATUSES, is_blank, is_object, json_value
 from lakeshore.operators.task_events import classify_lines
 from lakeshore.session import fresh_dir
 from lakeshore.sources.files import ANY_AGE, decoded_key
@@ -101,11 +102,11 @@ def _greatest_before(spark: SparkSession, tables: StreamTables, job: str, batch_
     return earlier.agg(F.max("greatest")).first()[0]
 
 
-def _is_late(greatest: dt.datetime | None, delay: str) -> Column:
+def _is_late(greatest: dt.datetime | None, delay: str, time: str = "event_time") -> Column:
     """Whether an event lies below the watermark: further behind the greatest event time than the delay."""
     if greatest is None:
         return F.lit(False)
-    return F.col("event_time") < F.lit(greatest) - F.expr(f"INTERVAL {delay}")
+    return F.col(time) < F.lit(greatest) - F.expr(f"INTERVAL {delay}")
 
 
 def _run(query_writer, checkpoint: str):
@@ -243,6 +244,32 @@ def latest_state_upsert(
     _run(events.writeStream.foreachBatch(merge), checkpoint)
 
 
+STALLED_SCHEMA = "task_id BIGINT, status STRING, last_event_time TIMESTAMP, silent_seconds BIGINT, wave INT"
+
+
+def report_stalled(spark: SparkSession, state_table: str, tables: StreamTables, wave: int, silence: str = "24 hours") -> None:
+    """Append the tasks of a state table that have been silent for longer than ``silence`` without a final status.
+
+    Call it after each drain of :func:`latest_state_upsert`, with a number that grows. The clock is the greatest event
+    time so far, not the machine's, so old events replayed give the same reports. A task is reported again only if it
+    went on in between and fell silent anew. A wave whose report is complete is skipped; one that was
+    stopped is written anew.
+    """
+    _ensure(spark, tables.result, STALLED_SCHEMA, tables.location_root, "wave")
+    _ensure(spark, tables.batches, BATCHES_SCHEMA, tables.location_root)
+    if not _once(spark, tables, "stalled", wave):
+        return
+    states = _fresh(spark, state_table)
+    clock = states.agg(F.max("last_event_time")).first()[0]
+    if clock is not None:
+        silent = states.where(~F.col("status").isin(*FINAL_STATUSES) & _is_late(clock, silence, "last_event_time"))
+        reported = _fresh(spark, tables.result).where(F.col("wave") != wave).select("task_id", "last_event_time")
+        seconds = F.floor((F.unix_micros(F.lit(clock)) - F.unix_micros("last_event_time")) / 1_000_000).cast("bigint")
+        new = silent.join(reported, ["task_id", "last_event_time"], "left_anti")
+        replace_part(new.select("task_id", "status", "last_event_time", seconds.alias("silent_seconds")).checkpoint(), tables.result, wave=wave)
+    _mark(spark, tables, "stalled", wave, clock)
+
+
 FOLDER_SCHEMA = "folder STRING, n_files BIGINT, n_lines BIGINT, n_bad BIGINT"
 
 

@@ -57,3 +57,25 @@ def test_files_of_one_batch_arrive_together(spark):
     task_streams.latest_state_upsert(spark, task_streams.landed_files(spark, root, "in"), "default.t_state", "default.t_state_seen", tables, place)
     spark.catalog.refreshTable("default.t_state")
     assert [(r.task_id, r.status, r.n_events) for r in spark.table("default.t_state").collect()] == [(1, "SUCCEEDED", 2)]
+
+
+def test_silent_tasks_are_reported_once(spark):
+    root, place = fresh_dir(spark, "t-stalled"), fresh_dir(spark, "t-stalled-ck")
+    states, stalled = (task_streams.new_tables(spark, f"default.{name}", name) for name in ("t_silent_state", "t_silent"))
+    for table in (states.result, "default.t_silent_seen", states.batches, stalled.result, stalled.batches):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    # Made-up waves: task 1 falls silent twice, task 2 finishes, task 3 is silent for exactly a day at first.
+    waves = [
+        [("a", 1, "PENDING", "2026-05-01T00:00:00Z"), ("b", 2, "FAILED", "2026-05-01T00:00:00Z"), ("c", 3, "PENDING", "2026-05-01T12:00:00Z"), ("d", 4, "SUCCEEDED", "2026-05-02T12:00:00Z")],
+        [("e", 4, "SUCCEEDED", "2026-05-02T12:00:00.000001Z")],
+        [("f", 1, "IN_PROGRESS", "2026-05-02T13:00:00Z"), ("g", 5, "CANCELED", "2026-05-04T00:00:00Z")],
+    ]
+    for wave, events in enumerate(waves, 1):
+        _land(root, f"{wave}", *events)
+        task_streams.latest_state_upsert(spark, task_streams.landed_files(spark, root, "in"), states.result, "default.t_silent_seen", states, place)
+        for _ in range(2):
+            task_streams.report_stalled(spark, states.result, stalled, wave)
+    task_streams.report_stalled(spark, states.result, stalled, 1)
+    spark.catalog.refreshTable(stalled.result)
+    rows = sorted((r.wave, r.task_id, r.status, r.silent_seconds) for r in spark.table(stalled.result).collect())
+    assert rows == [(1, 1, "PENDING", 129_600), (2, 3, "PENDING", 86_400), (3, 1, "IN_PROGRESS", 126_000)]
