@@ -195,7 +195,7 @@ def _fit_pieces(counts: DataFrame, model_file: str, rounds: int) -> np.ndarray:
 
 
 def _likelihoods(counts: DataFrame, corpus: Corpus, scores: np.ndarray, model_file: str) -> DataFrame:
-    """word, seen and log10 likelihood of every distinct word."""
+    """word, seen and log10 likelihood of every distinct word, and that of its segmentations under the vocabulary's own scores."""
     words = corpus.tokens - corpus.docs
     discount = min(0.95, max(0.05, corpus.once / max(1, corpus.once + 2 * corpus.twice)))
     spelled_share = discount * (corpus.distinct - (corpus.docs > 0)) / words if words else 1.0
@@ -204,14 +204,17 @@ def _likelihoods(counts: DataFrame, corpus: Corpus, scores: np.ndarray, model_fi
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = lattice(model_file)
+        start = model.start.tolist()
         for batch in batches:
-            spelled = np.array([model.spell(word, now) for word in batch.column("word").to_pylist()], float) + math.log(spelled_share)
+            paths = [(model.arcs(word), len(word) + 1) for word in batch.column("word").to_pylist()]
+            spelled = np.array([model.forward(arcs, now, size)[-1] for arcs, size in paths], float) + math.log(spelled_share)
+            unfitted = np.array([model.forward(arcs, start, size)[-1] for arcs, size in paths], float) / LOG10
             seen = batch.column("seen").to_numpy()
             with np.errstate(divide="ignore"):
                 whole = np.log(np.maximum(seen - discount, 0) / max(words, 1))
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("seen"), pa.array(np.logaddexp(spelled, whole) / LOG10 + goes_on)], ["word", "seen", "log10"])
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("seen"), pa.array(np.logaddexp(spelled, whole) / LOG10 + goes_on), pa.array(unfitted)], ["word", "seen", "log10", "unfitted"])
 
-    return counts.mapInArrow(weigh, "word string, seen long, log10 double")
+    return counts.mapInArrow(weigh, "word string, seen long, log10 double, unfitted double")
 
 
 def _end_share(corpus: Corpus) -> float:
@@ -221,10 +224,12 @@ def _end_share(corpus: Corpus) -> float:
 def score_documents(documents: DataFrame, model_file: str, held_out: Column, rounds: int = ROUNDS) -> DataFrame:
     """Log10 likelihood of every document under a model of those that aren't ``held_out``.
 
-    Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score. Tokens are the words,
+    Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score and lattice_score. Tokens are the words,
     with A to Z lowered, and an end. n_known counts those seen in training. base_score is the likelihood
     under single-word frequencies with one added to each. A null text counts as an empty one, which has
     only its end. Without training texts all likelihood is spelled by the vocabulary's own scores.
+    lattice_score is what these scores alone give: the sum over all segmentations of the words, without an end, so
+    0 for a text without words. It learns nothing from the corpus.
     """
     with_python(documents.sparkSession)
     blocks = _blocks(documents, held_out)
@@ -233,13 +238,14 @@ def score_documents(documents: DataFrame, model_file: str, held_out: Column, rou
     corpus = _corpus(blocks, counts)
     scores = _fit_pieces(counts, model_file, rounds)
     weighed = _likelihoods(counts, corpus, scores, model_file)
-    asked = listed.select("block", "at", "word").join(weighed, "word").select(F.col("block").alias("asked_by"), "at", "seen", "log10")
+    asked = listed.select("block", "at", "word").join(weighed, "word").select(F.col("block").alias("asked_by"), "at", "seen", "log10", "unfitted")
     end, apart = math.log10(_end_share(corpus)), math.log10(corpus.tokens + corpus.distinct + 1)
 
     def total(texts: pa.Table, looked_up: pa.Table) -> pa.Table:
         at = looked_up.column("at").to_numpy()
-        seen, log10 = np.zeros(len(at), np.int64), np.zeros(len(at))
-        seen[at], log10[at] = looked_up.column("seen").to_numpy(), looked_up.column("log10").to_numpy()
+        seen, log10, unfitted = np.zeros(len(at), np.int64), np.zeros(len(at)), np.zeros(len(at))
+        for of_word, name in ((seen, "seen"), (log10, "log10"), (unfitted, "unfitted")):
+            of_word[at] = looked_up.column(name).to_numpy()
         row = {name: texts.column(name).combine_chunks().flatten() for name in ("doc_ids", "held", "lengths", "tokens")}
         lengths, tokens = row["lengths"].to_numpy(), row["tokens"].to_numpy()
         document = np.repeat(np.arange(len(lengths)), lengths)
@@ -254,10 +260,11 @@ def score_documents(documents: DataFrame, model_file: str, held_out: Column, rou
                 "train_tokens": pa.array(np.full(len(lengths), corpus.tokens)),
                 "base_score": pa.array(summed(np.log10(seen + 1)) + math.log10(corpus.docs + 1) - apart * (lengths + 1)),
                 "score": pa.array(summed(log10) + end),
+                "lattice_score": pa.array(summed(unfitted)),
             }
         )
 
-    fields = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    fields = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, lattice_score double"
     return blocks.select("block", "doc_ids", "held", "lengths", "tokens").groupBy("block").cogroup(asked.groupBy("asked_by")).applyInArrow(total, fields)
 
 

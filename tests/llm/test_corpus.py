@@ -69,6 +69,8 @@ def test_likelihoods(documents, nothing, texts):
     found = {row.doc_id: row for row in lattice.score_documents(documents, model, lattice.one_in_seven()).collect()}
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in texts}
     seen = collections.Counter(token for i, text in texts.items() if not held[i] for token in [*lowered(text), None])
+    spelled = lattice.Lattice(model)
+    own_scores = spelled.start.tolist()
     total, distinct = sum(seen.values()), len(seen)
     assert found.keys() == texts.keys()
     for i, text in texts.items():
@@ -76,6 +78,7 @@ def test_likelihoods(documents, nothing, texts):
         assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (held[i], len(tokens), sum(t in seen for t in tokens), total)
         assert row.base_score == pytest.approx(sum(math.log10((seen[t] + 1) / (total + distinct + 1)) for t in tokens))
         assert -math.inf < row.score < 0
+        assert row.lattice_score == pytest.approx(sum(spelled.spell(word, own_scores) for word in tokens[:-1]) / math.log(10))
     assert lattice.score_documents(nothing, model, lattice.one_in_seven()).count() == 0
 
 
