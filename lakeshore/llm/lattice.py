@@ -88,6 +88,15 @@ class Lattice:
         """Log likelihood of a word, over all its segmentations."""
         return self.forward(self.arcs(word), scores, len(word) + 1)[-1]
 
+    def total(self, arcs: list, scores: list[float], likelihoods: list[float], size: int) -> float:
+        """Log likelihood of all paths; without logarithms on the way if none gets too small for a float."""
+        if size > SHORT or min(i for _, _, i in arcs) < 0:
+            return self.forward(arcs, scores, size)[-1]
+        reached = [1.0] + [0.0] * size
+        for start, end, i in arcs:
+            reached[end] += reached[start] * likelihoods[i]
+        return math.log(reached[size])
+
     def expect(self, word: str, scores: list[float], likelihoods: list[float], counts: list[float]) -> None:
         """Add how often each piece is expected in the word."""
         arcs, size = self.arcs(word), len(word) + 1
@@ -204,17 +213,17 @@ def _likelihoods(counts: DataFrame, corpus: Corpus, scores: np.ndarray, model_fi
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = lattice(model_file)
-        start = model.start.tolist()
+        start, likelihoods = model.start.tolist(), np.exp(model.start).tolist()
         for batch in batches:
             paths = [(model.arcs(word), len(word) + 1) for word in batch.column("word").to_pylist()]
             spelled = np.array([model.forward(arcs, now, size)[-1] for arcs, size in paths], float) + math.log(spelled_share)
-            unfitted = np.array([model.forward(arcs, start, size)[-1] for arcs, size in paths], float) / LOG10
+            unfitted = np.array([model.total(arcs, start, likelihoods, size) for arcs, size in paths], float) / LOG10
             seen = batch.column("seen").to_numpy()
             with np.errstate(divide="ignore"):
                 whole = np.log(np.maximum(seen - discount, 0) / max(words, 1))
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("seen"), pa.array(np.logaddexp(spelled, whole) / LOG10 + goes_on), pa.array(unfitted)], ["word", "seen", "log10", "unfitted"])
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("seen"), *(pa.array(x.astype(np.float32)) for x in (np.logaddexp(spelled, whole) / LOG10 + goes_on, unfitted))], ["word", "seen", "log10", "unfitted"])
 
-    return counts.mapInArrow(weigh, "word string, seen long, log10 double, unfitted double")
+    return counts.mapInArrow(weigh, "word string, seen long, log10 float, unfitted float")
 
 
 def _end_share(corpus: Corpus) -> float:
