@@ -15,6 +15,9 @@ holds: if A and B link, then both link to L, or they share a shingle that L lack
 their intersections with L is at least 4/9 of their sizes' sum. So only such pairs are made, and of these
 only those that aren't connected yet. Pairs inside a component can't change it, so the components are
 exact.
+
+Links never leave a component. To count them, each component's sets are dealt into blocks by size, and each
+pair of blocks whose sizes can link is compared in one task, as products of matrices that say which set holds which shingle.
 """
 
 from __future__ import annotations
@@ -39,6 +42,13 @@ RARE = 16
 MOST = (1 << 16) - 1
 #: Sets at least this similar to a leader, in percent, count as compared with it.
 NEAR = 50
+#: Room of a block of sets that are compared at once, in shingles; each set takes SET_ROOM besides.
+BLOCK_ROOM, SET_ROOM = 1 << 20, 256
+#: Sets, shingles and pairs that a comparison of blocks works on at a time.
+STRIP, COLUMNS, PAIRS = 1024, 1024, 1 << 20
+#: A shingle is common if more than one in so many pairs of sets share it.
+COMMON = 400
+
 
 def shingle_sets(data: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
     """The sorted shingle hashes of each text, of texts that lie end to end. A text with fewer words has one shingle, one without words none."""
@@ -111,14 +121,21 @@ def _enough(shared: str = "shared", a: str = "size_a", b: str = "size_b") -> Col
     )
 
 
-def _compared(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are near: a, b, linked, both (shared shingles), size_a, size_b and lacks (shingles of a that b lacks)."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
+def _shingles_of(asked: DataFrame, texts: DataFrame) -> DataFrame:
+    """node and shingles, its sorted set in binary, of nodes given with the doc_id of one of their documents."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, sizes in packed(batches):
             yield pa.RecordBatch.from_arrays([rows.column("node"), pa.array([x.tobytes() for x in shingle_sets(data, sizes)], pa.binary())], ["node", "shingles"])
 
+    found = joined(texts, asked, ["doc_id"]).select("node", "text").mapInArrow(sets, "node long, shingles binary")
+    return stored(found.dropDuplicates(["node"]), "shingle-sets")
+
+
+def _compared(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are near: a, b, linked, both (shared shingles), size_a, size_b and lacks (shingles of a that b lacks)."""
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near, rows = [], []
@@ -134,8 +151,7 @@ def _compared(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
             own = batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
             yield pa.RecordBatch.from_arrays([*own.columns, *(pa.array(x, kind) for x, kind in zip(columns, types, strict=True))], ["a", "b", "linked", "both", "size_a", "size_b", "lacks"])
 
-    found = joined(texts, asked, ["doc_id"]).select("node", "text").mapInArrow(sets, "node long, shingles binary")
-    found = stored(found.dropDuplicates(["node"]), "shingle-sets")
+    found = _shingles_of(asked, texts)
     of = lambda side: found.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}"))
     with_sets = pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b").select("a", "b", "set_a", "set_b")
     return stored(with_sets.mapInArrow(compare, "a long, b long, linked boolean, both long, size_a long, size_b long, lacks array<long>"), "compared")
@@ -156,15 +172,96 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def shared_shingles(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``one`` shares with each of ``two``."""
+    sets = [np.repeat(np.arange(len(x)), [len(y) for y in x]) for x in (one, two)]
+    _, column = np.unique(np.concatenate([*one, *two]), return_inverse=True)
+    columns = column[: len(sets[0])], column[len(sets[0]) :]
+    holders = [np.bincount(x, minlength=column.max() + 1) for x in columns]
+    shared = np.zeros((len(one), len(two)), np.float32)
+    common = holders[0] * holders[1] * COMMON > shared.size
+    place = np.cumsum(common) - 1
+    for first in range(0, int(common.sum()), COLUMNS):
+        held = []
+        for owner, own, n in zip(sets, columns, shared.shape, strict=True):
+            here = common[own] & (place[own] >= first) & (place[own] < first + COLUMNS)
+            held.append(np.zeros((n, COLUMNS), np.float32))
+            held[-1][owner[here], place[own[here]] - first] = 1
+        shared += held[0] @ held[1].T
+    # Rare shingles: every pair of their holders.
+    rare = np.flatnonzero(~common[columns[0]] & (holders[1][columns[0]] > 0))
+    by_column = np.argsort(columns[1], kind="stable")
+    begins = np.cumsum(holders[1]) - holders[1]
+    sizes = holders[1][columns[0][rare]]
+    for part in np.split(rare, np.flatnonzero(np.diff(np.cumsum(sizes) // PAIRS)) + 1):
+        n = holders[1][columns[0][part]]
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        other = sets[1][by_column[np.repeat(begins[columns[0][part]], n) + within]]
+        np.add.at(shared, (np.repeat(sets[0][part], n), other), np.float32(1))
+    return shared
+
+
+def _link_counts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """node and n_links, the other sets it links with, of the nodes of components (node, doc_id, size, component)."""
+    inside = Window.partitionBy("component")
+    members = kept(members.withColumn("members", F.count("*").over(inside)))
+    room = F.sum(F.col("size") + SET_ROOM).over(inside.orderBy("size", "node").rowsBetween(Window.unboundedPreceding, -1))
+    dealt = kept(members.where("members > 2").select("node", "doc_id", "size", "component", F.floor(F.coalesce(room, F.lit(0)) / BLOCK_ROOM).alias("block")))
+    blocks = dealt.groupBy("component", "block").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    side = lambda x: blocks.select("component", *(F.col(c).alias(f"{c}_{x}") for c in ("block", "least", "most")))
+    pairs = side("a").join(side("b"), "component").where("block_a <= block_b and 5 * most_a >= 4 * least_b")
+    pairs = pairs.select("component", "block_a", "block_b", F.explode(F.array_distinct(F.array("block_a", "block_b"))).alias("block"))
+    with_sets = dealt.select("node", "component", "block").join(_shingles_of(dealt.select("node", "doc_id"), texts), "node")
+
+    def count(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        first, nodes = rows.column("block").to_numpy() == key[1].as_py(), rows.column("node").to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("shingles")]
+        one, two = np.flatnonzero(first), np.flatnonzero(~first)
+        alone = not len(two)
+        two = one if alone else two
+        sizes, links = np.array([len(x) for x in sets]), np.zeros(len(sets), np.int64)
+        for at in range(0, len(one), STRIP):
+            strip = one[at : at + STRIP]
+            shared = shared_shingles([sets[k] for k in strip], [sets[k] for k in two])
+            linked = 9 * shared >= 4 * (sizes[strip][:, None] + sizes[two])
+            links[strip] += linked.sum(1) - alone  # in its own block, a set also meets itself
+            if not alone:
+                links[two] += linked.sum(0)
+        return pa.table({"node": nodes, "n_links": links})
+
+    counted = pairs.join(with_sets, ["component", "block"]).groupBy("component", "block_a", "block_b").applyInArrow(count, "node long, n_links long")
+    return members.where("members = 2").select("node", F.lit(1).cast("long").alias("n_links")).unionByName(counted.groupBy("node").agg(F.sum("n_links").alias("n_links")))
+
+
 def link_documents(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and n_links for each document.
 
-    component_id is the smallest doc_id that links lead to, its own included. n_links counts the compared
-    sets that link directly. Words are lower-cased from A to Z. Equal sets are one node with all its
+    component_id is the smallest doc_id that links lead to, its own included. n_links counts the other sets
+    that link directly with the document's. Words are lower-cased from A to Z. Equal sets are one node with all its
     documents. Documents without words have no shingles and are linked with nothing.
     """
-    with_python(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = _texts(documents)
+    signed, nodes, found = _connected(texts)
+    members = nodes.join(found, "node").select("node", "doc_id", "size", "component")
+    placed = _placed(signed, nodes, found).join(_link_counts(members, texts), "node", "left")
+    return placed.select("doc_id", "n_shingles", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def _placed(signed: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """doc_id, node, n_shingles and component_id of each document."""
+    final = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = final.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = final.join(smallest, "component").select("node", "component_id")
+    return signed.select("doc_id", "size", "node").join(named, "node", "left").select("doc_id", "node", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _connected(texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The signed documents, their distinct sets as nodes, and the component of each node that has links."""
+    with_python(texts.sparkSession)
     signed = _signed(texts)
     nodes = stored(signed.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("group").alias("group"), F.first("size").alias("size")), "nodes")
     groups = nodes.groupBy("group").agg(F.min("node").alias("chief"), F.min("doc_id").alias("doc_id"), F.count("*").alias("members"))
@@ -224,18 +321,13 @@ def link_documents(documents: DataFrame) -> DataFrame:
     rest = alike.unionByName(holding).unionByName(foreign).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     rest = kept(rest.join(of("a"), "a").join(of("b"), "b").where(apart).select("a", "b"))
     links = links.unionByName(_compared(rest, nodes, texts).where("linked").select("a", "b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    final = nodes.join(components(links), "node", "left").join(degrees, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = final.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = final.join(smallest, "component").select("node", "component_id", "n_links")
-    return signed.select("doc_id", "size", "node").join(named, "node", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return signed, nodes, components(links)
 
 
 def without_near_copies(documents: DataFrame) -> DataFrame:
     """One row of each component, the one with its smallest doc_id. Rows count one by one, also if their id is null or repeats."""
     rows = stored(documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "rows")
-    linked = link_documents(rows.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "component_id")
+    linked = _placed(*_connected(_texts(rows.select(F.col("key").alias("doc_id"), "row.text")))).select(F.col("doc_id").alias("key"), "component_id")
     named = linked.join(rows.select("key", "row.doc_id"), "key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
     return joined(rows, named.groupBy("component_id").agg(first.alias("first")).select("first.key"), ["key"]).select("row.*")

@@ -280,6 +280,29 @@ def test_near_copies_between_two_clusters(spark):
     assert {row.doc_id: row.component_id for row in found.collect()} == label
 
 
+def test_every_link_of_a_cluster_counts(spark, monkeypatch):
+    # Made-up texts: edited copies of two texts, dealt over several blocks.
+    monkeypatch.setattr(shingle_join, "BLOCK_ROOM", 4000)
+    drawn, texts = random.Random(3), {}
+    for i in range(60):
+        words = [f"{'ab'[i % 2]}{k}" for k in range(90)]
+        for _ in range(drawn.randrange(4)):
+            words[drawn.randrange(90)] = f"new{drawn.randrange(9)}"
+        texts[i] = " ".join(words)
+    _, linked, _ = near_copy_labels(texts)
+    links = collections.Counter(i for pair in {tuple(sorted((texts[i], texts[j]))) for i, j in linked if texts[i] != texts[j]} for i in pair)
+    found = shingle_join.link_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {row.doc_id: row.n_links for row in found.collect()} == {i: links[text] for i, text in texts.items()}
+
+
+def test_shared_shingles_of_common_and_rare_ones(monkeypatch):
+    monkeypatch.setattr(shingle_join, "COMMON", 4)
+    monkeypatch.setattr(shingle_join, "COLUMNS", 3)
+    drawn = np.random.default_rng(1)
+    one, two = ([np.unique(np.append(drawn.integers(0, 200, 30), range(8))).astype(np.uint64) for _ in range(n)] for n in (20, 30))
+    assert shingle_join.shared_shingles(one, two).tolist() == [[len(np.intersect1d(a, b)) for b in two] for a in one]
+
+
 def test_one_row_stays_of_near_copies_without_an_id_or_with_a_repeated_one(spark):
     one, two, three = (" ".join(f"{name}{k}" for k in range(40)) for name in ("a", "b", "c"))
     rows = [(None, one), (None, one), (5, two), (5, two), (5, three), (None, three), (4, three)]
