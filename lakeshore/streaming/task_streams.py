@@ -217,10 +217,12 @@ def latest_state_upsert(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not _once(spark, tables, "latest_state", batch_id):
             return
+        batch = batch.persist()
         arrival = batch.agg(F.max("arrived_at")).first()[0]
         first = Window.partitionBy("event_id").orderBy("event_time", "status", "task_id")
         incoming = batch.withColumn("arrived_at", F.lit(arrival).cast("timestamp")).withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
         new = incoming.join(_fresh(spark, seen_table).select("event_id"), "event_id", "left_anti").checkpoint()
+        batch.unpersist()
         new = new.select("task_id", "event_id", "status", "event_time", "arrived_at")
         touched = new.select("task_id").distinct()
         order = F.struct("event_time", "arrived_at", "event_id")
