@@ -23,6 +23,7 @@ from lakeshore.functions.events import (
     json_value,
     seconds_between,
     string_field,
+    top_fields,
     utc_day,
 )
 
@@ -47,6 +48,10 @@ EVENT_COLUMNS = [
 ]
 
 
+#: Top-level fields that are read from a payload.
+FIELDS = ["event_id", "task_id", "user_id", "mode", "status", "event_time", "progress", "credits", "prompt", "art_style", "error"]
+
+
 def distinct_lines(records: DataFrame) -> DataFrame:
     """One row per landed line: identical repeated rows count once."""
     return records.dropDuplicates(LINE_KEY)
@@ -54,24 +59,25 @@ def distinct_lines(records: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``v`` (parsed payload), ``blank``, ``is_object`` and ``is_event`` plus typed fields."""
-    v = F.col("v")
+    v, field = F.col("v"), lambda name: F.col(f"_fields.{name}")
     # The optimizer would copy the parsing into every field that reads it, but not through an explode.
-    typed = lines.select("*", F.explode(F.array(json_value(F.col("payload")))).alias("v")).select(
+    parsed = lines.select("*", F.explode(F.array(json_value(F.col("payload")))).alias("v"))
+    typed = parsed.select("*", F.explode(F.array(top_fields(v, FIELDS))).alias("_fields")).select(
         "*",
         is_blank(F.col("payload")).alias("blank"),
         is_object(v).alias("is_object"),
-        string_field(v, "event_id").alias("event_id"),
-        integer_field(v, "task_id", digits_text=True).alias("task_id"),
-        integer_field(v, "user_id").alias("user_id"),
-        string_field(v, "mode").alias("mode"),
-        (field_type(v, "status") == "STRING").alias("_status_is_text"),
-        clean_status(string_field(v, "status")).alias("status"),
-        event_time_field(v).alias("event_time"),
-        integer_field(v, "progress").try_cast("int").alias("progress"),
-        integer_field(v, "credits").try_cast("int").alias("credits"),
-        string_field(v, "prompt").alias("prompt"),
-        string_field(v, "art_style").alias("art_style"),
-        string_field(v, "error").alias("error"),
+        string_field(field("event_id")).alias("event_id"),
+        integer_field(field("task_id"), digits_text=True).alias("task_id"),
+        integer_field(field("user_id")).alias("user_id"),
+        string_field(field("mode")).alias("mode"),
+        (field_type(field("status")) == "STRING").alias("_status_is_text"),
+        clean_status(string_field(field("status"))).alias("status"),
+        event_time_field(field("event_time")).alias("event_time"),
+        integer_field(field("progress")).try_cast("int").alias("progress"),
+        integer_field(field("credits")).try_cast("int").alias("credits"),
+        string_field(field("prompt")).alias("prompt"),
+        string_field(field("art_style")).alias("art_style"),
+        string_field(field("error")).alias("error"),
         F.when(
             F.schema_of_variant(F.variant_get(v, "$.outputs.model_key", "variant")) == "STRING",
             F.variant_get(v, "$.outputs.model_key", "string"),
@@ -84,7 +90,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         & F.coalesce(F.col("_status_is_text"), F.lit(False))
         & F.col("event_time").isNotNull()
     )
-    return typed.withColumn("is_event", is_event).drop("_status_is_text")
+    return typed.withColumn("is_event", is_event).drop("_status_is_text", "_fields")
 
 
 def event_lines(records: DataFrame) -> DataFrame:

@@ -56,3 +56,12 @@ def test_stream_names_each_file_once_whatever_its_name(spark):
     assert [x[1] for x in batches] == [["in/.x.jsonl", "in/_x.jsonl"], ["in/a b/g[1]%20+é.jsonl"], ["in/empty"]]
     assert batches[0][2] == [("in/.x.jsonl", 1, "3"), ("in/.x.jsonl", 2, ""), ("in/_x.jsonl", 1, "1"), ("in/_x.jsonl", 2, "2")]
     assert [x[2] for x in batches[1:]] == [[("in/a b/g[1]%20+é.jsonl", 1, "4")], []]
+
+
+def test_small_files_share_tasks(spark):
+    root = fresh_dir(spark, "t-small")
+    for k in range(100):
+        _write(root, f"in/{k}", b"x\n")
+    files = spark.createDataFrame([(f"in/{k}", 2) for k in range(100)], "source_file STRING, file_size BIGINT")
+    lines = read_lines(files, root)
+    assert lines.count() == 100 and lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
