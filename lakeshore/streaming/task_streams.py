@@ -1,7 +1,7 @@
 """Streaming jobs over task-event files landing in a folder.
 
-Each job reads the folder as a file stream (each file whole, each path once), splits files into
-numbered lines and keeps the lines that are task events, as in batch parsing. Results land in
+Each job follows the folder as a stream of landing files (each path once), reads their lines in ranges
+and keeps the lines that are task events, as in batch parsing. Results land in
 catalog tables through ``foreachBatch``; every batch is recorded by id, so a batch replayed after
 a failure is skipped and never counted twice.
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,43 +26,38 @@ from pyspark.sql import functions as F
 from lakeshore.functions.events import FINAL_STATUSES, is_blank, is_object, json_value
 from lakeshore.operators.task_events import classify_lines
 from lakeshore.session import fresh_dir
-from lakeshore.sources.files import ANY_AGE, decoded_key
-from lakeshore.sources.fs import join_key, spark_uri, split_root
+from lakeshore.sources.landing import landing_stream, stream_lines
 from lakeshore.sources.tables import replace_part, write_table
 
 #: Applied batches, and the greatest event time in each.
 BATCHES_SCHEMA = "job STRING, batch_id BIGINT, greatest TIMESTAMP"
 
 
-def landed_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Stream of whole files under ``root/folder``: source_file (key), value, arrived_at."""
-    filesystem, base_path = split_root(root)
-    filesystem.create_dir(join_key(base_path, folder.strip("/")), recursive=True)
-    base = spark_uri(root).replace("file:///", "file:/")
-    stream = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFileAge", ANY_AGE)
-        .option("recursiveFileLookup", True)
-        .load(spark_uri(root, folder.strip("/")))
-    )
-    return stream.select(
-        decoded_key(F.substring(F.col("_metadata.file_path"), len(base) + 2, 1 << 30)).alias("source_file"),
-        "value",
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-    )
+class LandedFiles(NamedTuple):
+    """The files under ``root/folder``, which a job follows as a stream by its own checkpoint."""
 
+    spark: SparkSession
+    root: str
+    folder: str
 
-def event_stream(files: DataFrame) -> DataFrame:
-    """Task events in a stream of files, with their file, line number and arrival."""
-    parts = F.split("value", "\n", -1)
-    exploded = files.select(
-        "source_file", "arrived_at", F.posexplode(parts).alias("pos", "payload"), F.size(parts).alias("_n")
-    ).where(~((F.col("pos") == F.col("_n") - 1) & (F.col("payload") == "")))
-    numbered = exploded.select(
-        "source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "arrived_at", "payload"
-    )
-    return classify_lines(numbered).where("is_event").drop("v")
+    def lines(self, checkpoint: str, with_files: bool = False) -> DataFrame:
+        """Stream of the lines of files that are new to the checkpoint: source_file (key), arrived_at, payload."""
+        files = landing_stream(self.spark, self.root, self.folder, checkpoint)
+        return stream_lines(files, self.root, with_files).withColumnsRenamed({"file_modified": "arrived_at", "line": "payload"})
+
+
+def landed_files(spark: SparkSession, root: str, folder: str) -> LandedFiles:
+    """The files under ``root/folder``, at any depth and whatever their names, for the jobs below."""
+    return LandedFiles(spark, root, folder)
+
+
+def event_stream(files: LandedFiles, checkpoint: str) -> DataFrame:
+    """Task events in the lines of a stream of files, with their file and arrival.
+
+    Only these columns are read from the lines: a micro-batch would compute all that its stream has.
+    """
+    events = classify_lines(files.lines(checkpoint)).where("is_event")
+    return events.select("event_id", "task_id", "status", "event_time", "source_file", "arrived_at")
 
 
 @dataclass(frozen=True)
@@ -129,7 +125,7 @@ def late_table(tables: StreamTables) -> str:
 
 
 def status_windows(
-    spark: SparkSession, files: DataFrame, tables: StreamTables, checkpoint: str, delay: str = "24 hours", run_id: str | None = None
+    spark: SparkSession, files: LandedFiles, tables: StreamTables, checkpoint: str, delay: str = "24 hours", run_id: str | None = None
 ) -> None:
     """Drain the stream once, adding per-hour, per-status event counts to ``tables.result``.
 
@@ -156,7 +152,7 @@ def status_windows(
         _mark(spark, tables, "status_windows", batch_id, events.agg(F.max("event_time")).first()[0])
         events.unpersist()
 
-    _run(event_stream(files).writeStream.foreachBatch(add_counts), checkpoint)
+    _run(event_stream(files, checkpoint).writeStream.foreachBatch(add_counts), checkpoint)
 
 
 def window_counts(spark: SparkSession, tables: StreamTables) -> DataFrame:
@@ -168,7 +164,7 @@ def window_counts(spark: SparkSession, tables: StreamTables) -> DataFrame:
 DEDUPED_SCHEMA = "event_id STRING, task_id BIGINT, status STRING, event_time TIMESTAMP, source_file STRING"
 
 
-def dedupe_events(spark: SparkSession, files: DataFrame, tables: StreamTables, checkpoint: str, delay: str = "24 hours") -> None:
+def dedupe_events(spark: SparkSession, files: LandedFiles, tables: StreamTables, checkpoint: str, delay: str = "24 hours") -> None:
     """Drain the stream once, appending each event id's first copy within the watermark.
 
     Spark's deduplication drops events at its watermark too, and counts in milliseconds. So its watermark lies a
@@ -177,7 +173,7 @@ def dedupe_events(spark: SparkSession, files: DataFrame, tables: StreamTables, c
     _ensure(spark, tables.result, f"{DEDUPED_SCHEMA}, batch_id BIGINT", tables.location_root, "batch_id")
     _ensure(spark, tables.batches, BATCHES_SCHEMA, tables.location_root)
     passed = (
-        event_stream(files)
+        event_stream(files, checkpoint)
         .withWatermark("event_time", f"{delay} 1 millisecond")
         .dropDuplicatesWithinWatermark(["event_id"])
         .select("event_id", "task_id", "status", "event_time", "source_file")
@@ -200,7 +196,7 @@ SEEN_SCHEMA = "task_id BIGINT, event_id STRING, status STRING, event_time TIMEST
 
 
 def latest_state_upsert(
-    spark: SparkSession, files: DataFrame, state_table: str, seen_table: str, tables: StreamTables, checkpoint: str
+    spark: SparkSession, files: LandedFiles, state_table: str, seen_table: str, tables: StreamTables, checkpoint: str
 ) -> None:
     """Drain the stream once, merging every micro-batch into ``state_table`` keyed by task_id.
 
@@ -212,7 +208,7 @@ def latest_state_upsert(
     _ensure(spark, state_table, STATE_SCHEMA, tables.location_root)
     _ensure(spark, seen_table, SEEN_SCHEMA, tables.location_root)
     _ensure(spark, tables.batches, BATCHES_SCHEMA, tables.location_root)
-    events = event_stream(files).select("task_id", "event_id", "status", "event_time", "arrived_at")
+    events = event_stream(files, checkpoint).select("task_id", "event_id", "status", "event_time", "arrived_at")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not _once(spark, tables, "latest_state", batch_id):
@@ -275,23 +271,15 @@ def report_stalled(spark: SparkSession, state_table: str, tables: StreamTables,
 FOLDER_SCHEMA = "folder STRING, n_files BIGINT, n_lines BIGINT, n_bad BIGINT"
 
 
-def folder_counts(spark: SparkSession, files: DataFrame, tables: StreamTables, checkpoint: str) -> None:
+def folder_counts(spark: SparkSession, files: LandedFiles, tables: StreamTables, checkpoint: str) -> None:
     """Drain the stream once; a streaming aggregation keeps files and lines per landing folder."""
     _ensure(spark, tables.result, FOLDER_SCHEMA, tables.location_root)
-    lines = F.split(F.col("value"), "\n", -1)
-    trimmed = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    per_file = files.select(
-        F.array_join(F.slice(F.split("source_file", "/", -1), 1, 2), "/").alias("folder"),
-        F.filter(trimmed, lambda t: ~is_blank(t)).alias("_lines"),
-    ).select(
-        "folder",
-        F.size("_lines").alias("n_lines"),
-        F.size(F.filter("_lines", lambda t: ~is_object(json_value(t)))).alias("n_bad"),
-    )
-    totals = per_file.groupBy("folder").agg(
-        F.count(F.lit(1)).alias("n_files"),
-        F.sum("n_lines").cast("bigint").alias("n_lines"),
-        F.sum("n_bad").cast("bigint").alias("n_bad"),
+    line = F.col("payload")
+    filled = line.isNotNull() & ~is_blank(line)
+    totals = files.lines(checkpoint, with_files=True).groupBy(F.array_join(F.slice(F.split("source_file", "/", -1), 1, 2), "/").alias("folder")).agg(
+        F.count_if(line.isNull()).alias("n_files"),
+        F.count_if(filled).alias("n_lines"),
+        F.count_if(filled & ~is_object(json_value(line))).alias("n_bad"),
     )
 
     def replace(batch: DataFrame, batch_id: int) -> None:

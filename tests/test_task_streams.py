@@ -79,3 +79,19 @@ def test_silent_tasks_are_reported_once(spark):
     spark.catalog.refreshTable(stalled.result)
     rows = sorted((r.wave, r.task_id, r.status, r.silent_seconds) for r in spark.table(stalled.result).collect())
     assert rows == [(1, 1, "PENDING", 129_600), (2, 3, "PENDING", 86_400), (3, 1, "IN_PROGRESS", 126_000)]
+
+
+def test_a_stream_needs_no_task_for_each_file(spark, monkeypatch):
+    root, place = fresh_dir(spark, "t-many"), fresh_dir(spark, "t-many-ck")
+    tables = task_streams.new_tables(spark, "default.t_many", "many")
+    for table in (tables.result, tables.batches, task_streams.late_table(tables)):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    for k in range(50):
+        _land(root, f"{k}", (f"{k}", k, "PENDING", "2026-05-02T12:00:00Z"))
+    queries, run = [], task_streams._run
+    monkeypatch.setattr(task_streams, "_run", lambda *how: queries.append(run(*how)))
+    task_streams.status_windows(spark, task_streams.landed_files(spark, root, "in"), tables, place)
+    assert [r.n_events for r in task_streams.window_counts(spark, tables).collect()] == [50]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(queries[0].runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < 50
