@@ -111,6 +111,20 @@ def test_a_load_that_breaks_between_its_writes_runs_again_without_doubled_rows(s
     assert status == {"broken": ("TERMINATED", "FAILED"), "resumed": ("TERMINATED", "SUCCESS"), "refused": ("TERMINATED", "FAILED")}
 
 
+def test_runs_that_load_together_share_one_load(spark):
+    root, checkpoint, tables = fresh_dir(spark, "t-runs"), fresh_dir(spark, "t-runs-ck"), _tables(spark, "together", "default.together")
+    for key in ("in/a/1", "in/a/b/2", "in/ab/3", "in/c/4"):
+        _write(root, key, '{"event_id": "x"}\nbad\n')
+    runs = {"none": "in/none/", "inner": "in/a/b/", "outer": "in/a", "again": "in/a/b", "last": "in/ab/"}
+    for _ in range(2):
+        ingest(spark, list(runs), root, list(runs.values()), "together", checkpoint, tables=tables).wait()
+    expected = [("in/a/1", "outer"), ("in/a/b/2", "inner"), ("in/ab/3", "last")]
+    for table in ("default.together", tables.quarantine, tables.ledger):
+        assert sorted((r.source_file, r.run_id) for r in spark.table(table).collect()) == expected
+    assert {r.load_batch for r in spark.table(tables.ledger).collect()} == {0}
+    assert sorted((r.run_id, r.event) for r in spark.table(tables.run_events).collect()) == sorted((run, event) for run in runs for event in ("started", "succeeded") * 2)
+
+
 def test_a_run_notes_its_end_when_nobody_waits(spark):
     root, tables = fresh_dir(spark, "t-alone"), _tables(spark, "alone", "default.alone")
     handle = ingest(spark, "alone", root, "in", "alone", fresh_dir(spark, "t-alone-ck"), tables=tables)
