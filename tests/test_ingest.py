@@ -14,7 +14,7 @@ from lakeshore.sources.fs import local_path
 from lakeshore.streaming import ingest as load_module
 from lakeshore.streaming import repair as repair_module
 from lakeshore.streaming.ingest import IngestTables, file_ledger, ingest
-from lakeshore.streaming.repair import merge_tables, repair_rewritten
+from lakeshore.streaming.repair import deal_out, merge_tables, repair_rewritten
 
 
 def _write(root: str, key: str, text: str) -> None:
@@ -220,3 +220,26 @@ def test_a_stopped_merge_runs_again_without_doubled_rows(spark, monkeypatch):
     found = sorted(((r.source_table, r.x, r.y, r.z) for r in spark.table("default.merged").collect()), key=str)
     assert found == [("run_a", 1, "a", None), ("run_a", 1, "a", None), ("run_a", 5, "later", None), ("run_b", None, "b", 2)]
     assert not spark.catalog.tableExists("default.run_a") and not spark.catalog.tableExists("default.run_b")
+
+
+def test_tables_of_many_runs_take_one_load_and_one_copy(spark, monkeypatch):
+    root, place = fresh_dir(spark, "t-runs"), fresh_dir(spark, "t-runs-all")
+    tables = IngestTables("default.m_ledger", "default.m_quarantine", "default.m_runs", fresh_dir(spark, "t-runs-tables"))
+    for t in ("default.together", "default.all_m", *(f"default.m_run_{k}" for k in range(4)), tables.ledger, tables.quarantine, tables.run_events):
+        spark.sql(f"DROP TABLE IF EXISTS {t}")
+    runs = {f"in/Run {k}": f"m_run_{k // 2}" for k in range(6)} | {"in/bad": "m_run_3"}
+    # Made-up landing files: a row for each run, twice, and one run with an unreadable line alone.
+    for k, run in enumerate(runs):
+        _write(root, f"{run}/x.jsonl", f'{{"event_id": "e{k}"}}\n' * 2 if run != "in/bad" else "bad\n")
+    ingest(spark, list(runs), root, list(runs), "together", fresh_dir(spark, "t-runs-ck"), tables=tables).wait()
+    deal_out(spark, "together", runs)
+    held = lambda name: sorted(r.event_id for r in spark.table(f"default.{name}").collect())
+    assert [held(f"m_run_{k}") for k in range(4)] == [["e0", "e0", "e1", "e1"], ["e2", "e2", "e3", "e3"], ["e4", "e4", "e5", "e5"], []]
+    copies = []
+    whole = repair_module._copy_together
+    monkeypatch.setattr(repair_module, "_copy_together", lambda spark, group, *how: copies.append(len(group)) or whole(spark, group, *how))
+    merge_tables(spark, [f"m_run_{k}" for k in range(4)], "all_m", f"{place}/all")
+    assert copies == [4]
+    found = sorted((r.source_table, r.event_id, r.source_file) for r in spark.table("default.all_m").collect())
+    assert found == sorted((table, f"e{k}", f"{run}/x.jsonl") for k, (run, table) in enumerate(runs.items()) if run != "in/bad" for _ in range(2))
+    assert not [t.name for t in spark.catalog.listTables("default") if t.name.startswith("m_run_") or t.name == "together"]
