@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 
 from lakeshore.llm import host_rules, lattice, mixing, pieces, repeats, search, sharding, shingle_join, token_files, weak_labels
+from lakeshore.llm.text import stored
 from lakeshore.session import fresh_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -232,6 +233,15 @@ def test_mix_meets_its_targets(documents, nothing, texts):
     assert mixing.mix_amounts(nothing).count() == 0
 
 
+def test_stored_texts_take_less_room_than_by_default(spark, documents):
+    plain = fresh_dir(spark, "t-plain") + "/rows"
+    documents.coalesce(1).write.parquet(plain)
+    room = lambda frame: sum(os.path.getsize(file.removeprefix("file://")) for file in frame.inputFiles())
+    packed = stored(documents.coalesce(1), "t-stored")
+    assert room(packed) < 0.9 * room(spark.read.parquet(plain))
+    assert sorted(packed.collect(), key=str) == sorted(documents.collect(), key=str)
+
+
 def near_copy_labels(texts: dict[int, str]) -> tuple[dict[int, set], list[tuple[int, int]], dict[int, int]]:
     """Each text's shingles, the pairs that link and each text's component, by comparing all pairs."""
     sets = {}
