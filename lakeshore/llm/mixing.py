@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.text import stored, word_count
+from lakeshore.llm.text import joined, stored, word_count
 
 #: Rows that one bucket of a running total holds on average.
 ROWS_PER_BUCKET = 20_000
@@ -109,7 +109,9 @@ def mix_amounts(documents: DataFrame, seed: int = 0, weights: Sequence[float] =
 
 def mixed_documents(documents: DataFrame, seed: int = 0, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """The mix itself: the documents' own columns, a row for each serving, sorted by finish time over all partitions."""
-    own = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("document"))
-    served = mix(stored(own, "sizes"), seed, weights, max_repeats).where("servings > 0")
-    served = served.select("document", F.explode(F.slice("finishes", F.lit(1), F.col("servings"))).alias("finish"))
-    return served.orderBy("finish", "document.doc_id").select("document.*")
+    key, size = F.monotonically_increasing_id().alias("key"), word_count(F.col("text")).alias("size")
+    own = stored(documents.select(key, "doc_id", "source", size, F.struct("*").alias("document")), "sizes")
+    # Only keys and sizes are queued; the documents join once the mix is known.
+    served = mix(own.drop("document"), seed, weights, max_repeats).where("servings > 0")
+    served = served.select("key", F.explode(F.slice("finishes", F.lit(1), F.col("servings"))).alias("finish"))
+    return joined(own.select("key", "document"), served, ["key"]).orderBy("finish", "document.doc_id").select("document.*")

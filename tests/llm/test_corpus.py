@@ -233,6 +233,14 @@ def test_mix_meets_its_targets(documents, nothing, texts):
     assert mixing.mix_amounts(nothing).count() == 0
 
 
+def test_texts_are_not_queued_with_their_sizes(documents, monkeypatch):
+    queued = []
+    whole = mixing.mix
+    monkeypatch.setattr(mixing, "mix", lambda sized, *how: queued.extend(sized.columns) or whole(sized, *how))
+    assert mixing.mixed_documents(documents).columns == documents.columns
+    assert sorted(queued) == ["doc_id", "key", "size", "source"]
+
+
 def test_stored_texts_take_less_room_than_by_default(spark, documents):
     plain = fresh_dir(spark, "t-plain") + "/rows"
     documents.coalesce(1).write.parquet(plain)
