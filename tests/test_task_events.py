@@ -8,7 +8,9 @@ import os
 import re
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from lakeshore.functions.events import json_value
 from lakeshore.operators import task_events as ev
 
 UTC = dt.timezone.utc
@@ -95,3 +97,11 @@ def test_each_line_is_parsed_once(spark):
     events = ev.parse_events(spark.createDataFrame(LINES, SCHEMA))
     plan = events._jdf.queryExecution().optimizedPlan().treeString()
     assert 1 <= plan.lower().count("parsejson") <= 2, plan
+
+
+def test_a_json_line_is_read_by_one_parse(spark):
+    # Made-up lines; the second isn't one object.
+    lines = spark.createDataFrame([(' {"a": {"b": [1]}}\r',), ('{"a": 1}, {"a": 2}',), ("[1]",), ("",), (None,)], "line STRING")
+    read = lines.select("line", json_value(F.col("line")).alias("v"))
+    assert [r[0] for r in read.select(F.to_json("v")).collect()] == ['{"a":{"b":[1]}}', None, None, None, None]
+    assert read._jdf.queryExecution().optimizedPlan().treeString().lower().count("parsejson") == 1
