@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -374,3 +375,14 @@ def test_dictionary_samples_come_from_anywhere_in_a_document(spark, monkeypatch)
     token_files.train_dictionary(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary("word_bpe_49k.json"), end_id=2, sample_bytes=64)
     assert len(samples) == 20 and {len(sample) for sample in samples} == {64}
     assert len(set(samples)) > 10
+
+
+def test_storing_a_table_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {x for x in disk.getAllFiles().mkString("\n").split("\n") if x.endswith(".data")}
+    before = shuffled()
+    stored(spark.range(1000).repartition(3, "id"), "numbers")
+    late = time.time() + 20  # Spark deletes them in the background
+    while shuffled() - before and time.time() < late:
+        time.sleep(0.1)
+    assert not shuffled() - before
